@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def _col(c: Column | str) -> Column:
@@ -39,7 +40,7 @@ def is_blank(c: Column | str) -> Column:
     return F.trim(_col(c)) == ""
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode composed form (NFC), Arrow-batched; NULL stays NULL."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)

@@ -56,6 +56,7 @@ class DimensionSync:
     marks: DataFrame
     stats: DataFrame
     member_rows: dict[str, int]
+    failed: tuple[str, ...] = ()
 
     def dimension(self, name: str) -> DataFrame:
         return self.members.filter(F.col("dimension") == name)
@@ -145,7 +146,9 @@ def sync_dimensions(spark: SparkSession, state: WarehouseState, staged: DataFram
 
     Runs one small job to count incoming and new members per dimension (so
     key ranges are checked before any key is issued) and one that
-    materialises the new members, which every lookup and check then reads.
+    checkpoints the new members (at most one smallint key space per
+    dimension) into the shared checkpoint folder; every lookup and check
+    then reads that short-lineage copy.
     """
     columns = {d.name: d.source for d in GENERATED}
     incoming = distinct_members(staged, columns).select("dimension", "member_key", "spelling")
@@ -193,13 +196,13 @@ def sync_dimensions(spark: SparkSession, state: WarehouseState, staged: DataFram
         [(d, "key_range", None, counts[d][1]) for d in too_many],
         "dimension string, reason string, key string, occurrences bigint",
     )
-    failures = range_failures.unionByName(title_failures).unionByName(situation_failures)
-    failed_dims = failures.select("dimension").distinct()
+    failures = range_failures.unionByName(title_failures).unionByName(situation_failures).checkpoint()
+    failed = tuple(r[0] for r in failures.select("dimension").distinct().collect())
     members = (
         with_attrs.unionByName(situation.drop("_new"))
-        .join(F.broadcast(failed_dims), "dimension", "left_anti")
+        .filter(~F.col("dimension").isin(list(failed)))
         .select(*[f.name for f in MEMBER_SCHEMA.fields])
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint()
     )
 
     # Marks and statistics: generated dimensions add their new members,
@@ -208,7 +211,7 @@ def sync_dimensions(spark: SparkSession, state: WarehouseState, staged: DataFram
         [(d, counts.get(d, (0, 0))[1]) for d in DIMENSION_NAMES if d != "situation"],
         "dimension string, new_members bigint",
     )
-    sit_stats = per_id.filter(F.col("labels") <= 1).join(
+    sit_stats = per_id.filter(F.col("labels") <= 1).checkpoint().join(
         F.broadcast(state.dimension("situation").select("member_id", F.lit(1).alias("_old"))), "member_id", "left"
     ).agg(
         F.lit("situation").alias("dimension"),
@@ -219,7 +222,7 @@ def sync_dimensions(spark: SparkSession, state: WarehouseState, staged: DataFram
     stats = (
         old.join(new_counts.unionByName(sit_stats), "dimension", "left")
         .join(largest, "dimension", "left")
-        .join(F.broadcast(failed_dims.withColumn("_failed", F.lit(True))), "dimension", "left")
+        .withColumn("_failed", F.col("dimension").isin(list(failed)))
         .select(
             "dimension",
             F.col("old_mark").cast("smallint").alias("old_mark"),
@@ -235,5 +238,6 @@ def sync_dimensions(spark: SparkSession, state: WarehouseState, staged: DataFram
     marks = stats.select(
         "dimension", F.col("new_mark").alias("high_water"), F.lit(None).cast("timestamp_ntz").alias("saved_at")
     )
+    matched.unpersist()
     member_rows = {d: c[0] for d, c in counts.items()}
-    return DimensionSync(members, failures, marks, stats, member_rows)
+    return DimensionSync(members, failures, marks, stats, member_rows, failed)

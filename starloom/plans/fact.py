@@ -23,13 +23,14 @@ def fact_source_rows(typed_rows: DataFrame, sync: DimensionSync) -> DataFrame:
     the whole lookup is one narrow stage over the snapshot). The situation
     key is the file's own id. Text is copied as given.
     """
-    out = typed_rows.drop("position_id")  # the file's position number is not a key
+    # The file's position number is not a key; descriptions become lookup keys in one projection.
+    out = typed_rows.drop("position_id").select("*", *[member_key(d.source).alias(f"_k_{d.name}") for d in LOOKED_UP])
     for d in LOOKED_UP:
         keys = sync.dimension(d.name).select(
             norm("member_desc").alias(f"_k_{d.name}"), F.col("member_id").alias(d.fact_key)
         )
         keys = bounded_broadcast(keys, rows=sync.member_rows.get(d.name, 0))
-        out = out.withColumn(f"_k_{d.name}", member_key(d.source)).join(keys, f"_k_{d.name}", "left")
+        out = out.join(keys, f"_k_{d.name}", "left")
     return out.select(
         F.col("emp_id_value").alias("emp_id"),
         F.col("employee_name").alias("name"),

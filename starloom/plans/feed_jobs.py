@@ -34,12 +34,17 @@ def feed_file_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def duplicate_feed_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Data lines delivered more than once within one snapshot, with their first place.
+    """Data lines delivered more than once within one snapshot, with their first place."""
+    return repeated_lines(_lines(spark, base))
+
+
+def repeated_lines(classified: DataFrame) -> DataFrame:
+    """Lines (other than headers and blanks) occurring twice or more per snapshot.
 
     One aggregation keyed on (snapshot, text); count and min are partial
     aggregates, so a line repeated very often costs no more than a rare one.
     """
-    lines = _lines(spark, base).filter(F.col("kind").isin("data", "reject"))
+    lines = classified.filter(F.col("kind").isin("data", "reject"))
     return (
         lines.groupBy("snapshot_date", F.col("text").alias("line"))
         .agg(

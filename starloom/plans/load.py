@@ -110,7 +110,7 @@ class SnapshotLoad:
         self.snap = snap
         self.typed = typed(snap.staged).persist(StorageLevel.MEMORY_AND_DISK)
         self.sync: DimensionSync = sync_dimensions(spark, state, self.typed)
-        self.fact_source = fact_source_rows(self.typed, self.sync)
+        self.fact_source = fact_source_rows(self.typed, self.sync).persist(StorageLevel.MEMORY_AND_DISK)
 
     # -- checks ------------------------------------------------------------
     def foreign_key_violations(self) -> DataFrame:
@@ -171,6 +171,11 @@ class SnapshotLoad:
             out = out.unionByName(p)
         return out.groupBy("check", "subject", "key").agg(F.sum("occurrences").cast("bigint").alias("occurrences"))
 
+    def release(self) -> None:
+        """Drop the frames this load cached; call once its results are written."""
+        self.fact_source.unpersist()
+        self.typed.unpersist()
+
     # -- new state -----------------------------------------------------------
     def new_fact(self) -> DataFrame:
         """The fact after a full snapshot merge of a validated snapshot.
@@ -211,6 +216,13 @@ def run_load(
     later loads start from files, not from a growing lineage.
     """
     plan = SnapshotLoad(spark, state, snap)
+    try:
+        return _check_and_publish(plan, store, state, snap, base_load_id, count_actions)
+    finally:
+        plan.release()
+
+
+def _check_and_publish(plan, store, state, snap, base_load_id, count_actions) -> LoadOutcome:
     bad = plan.violations().count()
     if bad:
         return LoadOutcome(snap.snapshot_date, snap.source, "failed", state, violations=bad)

@@ -48,13 +48,11 @@ def typed(staged: DataFrame) -> DataFrame:
     The text columns stay as given; ``emp_id_value``, ``hire_date_value`` and
     so on hold the conversions (NULL on failure).
     """
-    out = staged
-    for name, src, parse in CONVERSIONS:
-        out = out.withColumn(f"{name}_value", parse(F.col(src)))
+    out = staged.select("*", *[parse(F.col(src)).alias(f"{name}_value") for name, src, parse in CONVERSIONS])
     failed = names_where([
         (name, conversion_failed(F.col(src), F.col(f"{name}_value"))) for name, src, _ in CONVERSIONS
     ])
-    return out.withColumn("failed_columns", failed)
+    return out.select("*", failed.alias("failed_columns"))
 
 
 def coerce_types(staged: DataFrame) -> DataFrame:

@@ -30,15 +30,16 @@ from starloom.plans.load import (
 from starloom.plans.model import BY_NAME, DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA
 from starloom.plans.staging import coerce_types, column_bounds, conversion_failures as failures_of, merge_cardinality
 from starloom.plans.staging import required_keys, typed
-from starloom.plans.state import WarehouseState, empty_state, published_state
-from starloom.sources.store import LoadStore, shared_folder
+from starloom.plans.state import WarehouseState, empty_state, published_state, state_from_load
+from starloom.sources.store import LOG_SCHEMA, LoadStore, shared_folder
 from starloom.sources.tables import read_table, snapshot_rows
 
 AS_OF = dt.date(2022, 11, 18)
 
 
-def _store(spark: SparkSession, name: str) -> LoadStore:
-    return LoadStore(spark, shared_folder(spark, name))
+def _store(spark: SparkSession, name: str, root: str | None = None) -> LoadStore:
+    """The warehouse folder: ``root`` when given (a deployment's stable folder), else a fresh one."""
+    return LoadStore(spark, root or shared_folder(spark, name))
 
 
 def _staged(spark, base):
@@ -59,21 +60,33 @@ def _empty_fact(spark) -> DataFrame:
 
 # -- whole loads -------------------------------------------------------------
 
-def load_snapshot_file(spark: SparkSession, base: str, snapshot_date="2022-11-18", as_of=AS_OF) -> DataFrame:
+def _current_state(spark: SparkSession, base: str, store: LoadStore) -> WarehouseState:
+    """The store's last published load, or the published ``wh_`` tables before its first."""
+    latest = store.latest()
+    return state_from_load(store, latest) if latest else published_state(spark, base)
+
+
+def load_snapshot_file(
+    spark: SparkSession, base: str, snapshot_date="2022-11-18", as_of=AS_OF, root: str | None = None
+) -> DataFrame:
     """Load one delivered snapshot from raw feed lines and return the published fact view."""
+    store = _store(spark, "load-feed", root)
     snap = feed_input(_feed(spark, base), snapshot_date)
-    return load_and_view(spark, _store(spark, "load-feed"), published_state(spark, base), snap, as_of)
+    return load_and_view(spark, store, _current_state(spark, base, store), snap, as_of)
 
 
-def load_staged_snapshot(spark: SparkSession, base: str, snapshot_date="2021-01-01", as_of=AS_OF) -> DataFrame:
+def load_staged_snapshot(
+    spark: SparkSession, base: str, snapshot_date="2021-01-01", as_of=AS_OF, root: str | None = None
+) -> DataFrame:
     """Load one archived staged snapshot and return the published fact view."""
+    store = _store(spark, "load-staged", root)
     snap = staged_input(_staged(spark, base), snapshot_date)
-    return load_and_view(spark, _store(spark, "load-staged"), published_state(spark, base), snap, as_of)
+    return load_and_view(spark, store, _current_state(spark, base, store), snap, as_of)
 
 
-def replay_snapshot_history(spark: SparkSession, base: str) -> DataFrame:
+def replay_snapshot_history(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Rebuild from nothing: every staged snapshot, then every feed snapshot, in date order."""
-    store = _store(spark, "replay")
+    store = _store(spark, "replay", root)
     staged, feed = _staged(spark, base), _feed(spark, base)
     state: WarehouseState = empty_state(spark)
     rows = []
@@ -94,14 +107,23 @@ def replay_snapshot_history(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def resume_interrupted_load(spark: SparkSession, base: str) -> DataFrame:
-    """Load every delivered snapshot newer than the last published one, logging each attempt."""
-    store = _store(spark, "resume")
-    log = read_table(spark, base, "wh_load_log")
+def resume_interrupted_load(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Load every delivered snapshot newer than the last published one, logging each attempt.
+
+    The last published snapshot comes from the delivered load log and, with
+    a stable ``root``, from this job's own log, so a second run right after
+    a finished one publishes nothing new. Started runs that never finished
+    published nothing and are simply redone.
+    """
+    store = _store(spark, "resume", root)
+    delivered = read_table(spark, base, "wh_load_log").select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA.fields]
+    )
+    log = delivered.unionByName(store.log())
     last = log.filter(F.col("status") == "published").agg(F.max("snapshot_date")).collect()[0][0]
     next_id = (log.agg(F.max("load_id")).collect()[0][0] or 0) + 1
     feed = _feed(spark, base)
-    state = published_state(spark, base)
+    state = _current_state(spark, base, store)
     fact_rows = state.fact.count()
     rows = []
     for d in snapshot_dates(feed):

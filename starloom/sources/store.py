@@ -69,6 +69,7 @@ class LoadStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._next_id: int | None = None
 
     # -- reading -----------------------------------------------------------
     def markers(self) -> DataFrame:
@@ -96,10 +97,15 @@ class LoadStore:
         return self.spark.read.parquet(f"{info.folder}/{table}")
 
     def next_id(self) -> int:
-        """One above every id used so far, marked or not (from the log)."""
-        ids = [r[0] for r in self.markers().agg(F.max("load_id")).collect() if r[0] is not None]
-        ids += [r[0] for r in self.log().agg(F.max("load_id")).collect() if r[0] is not None]
-        return (max(ids) + 1) if ids else 1
+        """One above every id used so far, marked or not (from the log).
+
+        Read from the folder once per store object; this writer then counts on.
+        """
+        if self._next_id is None:
+            ids = [r[0] for r in self.markers().agg(F.max("load_id")).collect() if r[0] is not None]
+            ids += [r[0] for r in self.log().agg(F.max("load_id")).collect() if r[0] is not None]
+            self._next_id = (max(ids) + 1) if ids else 1
+        return self._next_id
 
     # -- writing -----------------------------------------------------------
     def publish(
@@ -112,6 +118,7 @@ class LoadStore:
     ) -> LoadInfo:
         """Write ``tables`` to a new folder, then the marker; return the new load."""
         load_id = self.next_id() if load_id is None else load_id
+        self._next_id = max(self.next_id(), load_id + 1)
         folder = f"{self.root}/load-{load_id:08d}-{uuid.uuid4().hex[:8]}"
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{folder}/{name}")

@@ -81,9 +81,13 @@ def file_quality(spark: SparkSession, partial_root: str) -> DataFrame:
     )
 
 
-def stream_file_quality(spark: SparkSession, base: str) -> DataFrame:
-    """Per arriving feed file: accepted and rejected lines, reject budget and repeated lines."""
-    root = shared_folder(spark, "file-quality")
+def stream_file_quality(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Per arriving feed file: accepted and rejected lines, reject budget and repeated lines.
+
+    With a stable ``root`` a restarted run resumes after the last committed
+    batch and reports the same totals.
+    """
+    root = root or shared_folder(spark, "file-quality")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = classified_feed(batch).filter(F.col("kind") != "blank").persist()
@@ -108,14 +112,14 @@ def stream_file_quality(spark: SparkSession, base: str) -> DataFrame:
 
 # -- staged headcount ----------------------------------------------------------------
 
-def stream_staged_headcount(spark: SparkSession, base: str) -> DataFrame:
+def stream_staged_headcount(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Monthly headcount by department, kept current as staged files arrive.
 
     Each batch adds distinct (snapshot, department, status, emp_id) rows
     keyed by the snapshot they belong to, so a late file corrects its own
     month; the final counts take the distinct rows over all batches.
     """
-    root = shared_folder(spark, "staged-headcount")
+    root = root or shared_folder(spark, "staged-headcount")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = headcount_rows(batch).select("snapshot_date", "department_key", "status", "emp_id").distinct()
@@ -128,7 +132,7 @@ def stream_staged_headcount(spark: SparkSession, base: str) -> DataFrame:
 
 # -- feed loads ----------------------------------------------------------------------
 
-def stream_feed_loads(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+def stream_feed_loads(spark: SparkSession, base: str, as_of=AS_OF, root: str | None = None) -> DataFrame:
     """Keep the warehouse loaded with the newest complete feed snapshot as files arrive.
 
     Each batch stages its lines (as partials) and, for each snapshot date in
@@ -138,7 +142,7 @@ def stream_feed_loads(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     snapshot arrive. Older snapshots are ignored. Published loads are the
     progress record, so a restarted stream continues from them.
     """
-    root = shared_folder(spark, "feed-stream")
+    root = root or shared_folder(spark, "feed-stream")
     store = LoadStore(spark, f"{root}/warehouse")
     log = read_table(spark, base, "wh_load_log")
     initial_date = log.filter(F.col("status") == "published").agg(F.max("snapshot_date")).collect()[0][0]
