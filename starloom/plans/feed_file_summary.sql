@@ -6,7 +6,7 @@ WITH l AS (
          CASE WHEN line_no = 1 THEN 'header'
               WHEN text = '' THEN 'blank'
               WHEN len(string_split(text, chr(9))) <> 18 THEN 'reject'
-              WHEN list_max(list_transform(string_split(text, chr(9)), x -> length(x))) > 1000 THEN 'reject'
+              WHEN list_max(list_transform(string_split(text, chr(9)), lambda x: length(x))) > 1000 THEN 'reject'
               ELSE 'data' END AS kind
   FROM l
 ), s AS (

@@ -24,4 +24,4 @@ SELECT source_file, snapshot_date, line_no,
        nullif(f[17], '') AS situation_desc,
        nullif(f[18], '') AS termination_reason
 FROM c
-WHERE len(f) = 18 AND list_max(list_transform(f, x -> length(x))) <= 1000
+WHERE len(f) = 18 AND list_max(list_transform(f, lambda x: length(x))) <= 1000

@@ -6,7 +6,7 @@ WITH l AS (
 ), r AS (
   SELECT source_file, snapshot_date, line_no, line,
          CASE WHEN len(f) <> 18 THEN 'field_count'
-              WHEN list_max(list_transform(f, x -> length(x))) > 1000 THEN 'too_long' END AS reason,
+              WHEN list_max(list_transform(f, lambda x: length(x))) > 1000 THEN 'too_long' END AS reason,
          CAST(len(f) AS INTEGER) AS field_count
   FROM c
 )
