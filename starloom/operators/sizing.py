@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest lookup table broadcast without question: a smallint key space.
-SMALLINT_ROWS = 65536
+#: Default broadcast bound: the member lists of eight smallint-keyed
+#: dimensions (8 x 32767 rows of a key, an id and a short description).
+SMALLINT_ROWS = 8 * 32767
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = SMALLINT_ROWS, rows: int | None = None) -> DataFrame:

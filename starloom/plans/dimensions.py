@@ -196,8 +196,10 @@ def sync_dimensions(spark: SparkSession, state: WarehouseState, staged: DataFram
         [(d, "key_range", None, counts[d][1]) for d in too_many],
         "dimension string, reason string, key string, occurrences bigint",
     )
-    failures = range_failures.unionByName(title_failures).unionByName(situation_failures).checkpoint()
-    failed = tuple(r[0] for r in failures.select("dimension").distinct().collect())
+    failures = range_failures.unionByName(title_failures).unionByName(situation_failures)
+    failed = tuple(too_many) + tuple(
+        r[0] for r in title_failures.unionByName(situation_failures).select("dimension").distinct().collect()
+    )
     members = (
         with_attrs.unionByName(situation.drop("_new"))
         .filter(~F.col("dimension").isin(list(failed)))
@@ -211,7 +213,7 @@ def sync_dimensions(spark: SparkSession, state: WarehouseState, staged: DataFram
         [(d, counts.get(d, (0, 0))[1]) for d in DIMENSION_NAMES if d != "situation"],
         "dimension string, new_members bigint",
     )
-    sit_stats = per_id.filter(F.col("labels") <= 1).checkpoint().join(
+    sit_stats = per_id.filter(F.col("labels") <= 1).join(
         F.broadcast(state.dimension("situation").select("member_id", F.lit(1).alias("_old"))), "member_id", "left"
     ).agg(
         F.lit("situation").alias("dimension"),

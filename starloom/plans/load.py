@@ -231,10 +231,14 @@ def _check_and_publish(plan, store, state, snap, base_load_id, count_actions) ->
         row = (
             employee_actions(state.fact, plan.fact_source)
             .groupBy()
-            .agg(*[F.count(F.when(F.col("action") == a, 1)).alias(a) for a in ("insert", "update", "delete")])
+            .agg(
+                *[F.count(F.when(F.col("action") == a, 1)).alias(a) for a in ("insert", "update", "delete")],
+                F.sum("source_rows").alias("fact_rows"),
+            )
             .collect()[0]
         )
-        counts = {"inserted": row["insert"], "updated": row["update"], "deleted": row["delete"]}
+        counts = {"inserted": row["insert"], "updated": row["update"], "deleted": row["delete"],
+                  "fact_rows": row["fact_rows"] or 0}
     new = plan.new_state()
     tables = {MEMBERS_TABLE: new.members, MARKS_TABLE: new.marks, FACT_TABLE: new.fact}
     if snap.rejects is not None:
@@ -260,3 +264,39 @@ def load_and_view(
 def snapshot_dates(df: DataFrame) -> list[dt.date]:
     """Distinct snapshot dates in ascending order (one small row per snapshot)."""
     return [r[0] for r in df.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+
+
+def action_counts(plan: SnapshotLoad) -> DataFrame:
+    """Per table, keys a load of the plan's snapshot would insert, update, delete or leave.
+
+    Members are keyed by (dimension, member_id) and employees by emp_id; an
+    emp_id held by several old rows counts once. A snapshot that fails its
+    checks changes nothing, so then every old key is unchanged.
+    """
+    old = plan.state
+    failed = plan.violations().limit(1).count() > 0
+    new_members = old.members if failed else plan.sync.members
+
+    member_cols = ["member_desc", "parent_id", "start_time", "end_time"]
+    o = old.members.select("dimension", "member_id", F.struct(*member_cols).alias("_o"))
+    n = new_members.select("dimension", "member_id", F.struct(*member_cols).alias("_n"))
+    dims = o.join(n, ["dimension", "member_id"], "full_outer").select(
+        F.col("dimension").alias("table_name"),
+        F.when(F.col("_o").isNull(), "insert")
+        .when(F.col("_n").isNull(), "delete")
+        .when(~F.col("_o").eqNullSafe(F.col("_n")), "update")
+        .otherwise("unchanged").alias("action"),
+    )
+    if failed:
+        emp = old.fact.select("emp_id").distinct().select(F.lit("employee").alias("table_name"), F.lit("unchanged").alias("action"))
+    else:
+        emp = employee_actions(old.fact, plan.fact_source).select(F.lit("employee").alias("table_name"), "action")
+    counts = dims.unionByName(emp).groupBy("table_name").agg(
+        *[F.count(F.when(F.col("action") == a, 1)).alias(name) for a, name in
+          [("insert", "inserted"), ("update", "updated"), ("delete", "deleted"), ("unchanged", "unchanged")]]
+    )
+    tables = plan.spark.createDataFrame([(d.name,) for d in DIMENSIONS] + [("employee",)], "table_name string")
+    return tables.join(counts, "table_name", "left").select(
+        "table_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
+                        ("inserted", "updated", "deleted", "unchanged")]
+    )

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans.model import FACT_COLUMNS, FACT_SCHEMA, MARK_SCHEMA, MEMBER_SCHEMA
+from starloom.plans.model import DIMENSION_NAMES, FACT_COLUMNS, FACT_SCHEMA, KEY_MAX, MARK_SCHEMA, MEMBER_SCHEMA
 from starloom.sources.store import LoadInfo, LoadStore
 from starloom.sources.tables import read_table
 
@@ -15,6 +15,8 @@ MEMBERS_TABLE = "dimension_members"
 MARKS_TABLE = "key_marks"
 FACT_TABLE = "employee"
 REJECTS_TABLE = "rejects"
+# Most members a checked state can hold: one smallint key space per dimension.
+MEMBER_ROWS_BOUND = KEY_MAX * len(DIMENSION_NAMES)
 
 
 @dataclass
@@ -60,12 +62,16 @@ def empty_state(spark: SparkSession) -> WarehouseState:
         spark.createDataFrame([], MEMBER_SCHEMA),
         spark.createDataFrame([], MARK_SCHEMA),
         spark.createDataFrame([], FACT_SCHEMA),
+        _member_rows=0,
     )
 
 
 def state_from_load(store: LoadStore, info: LoadInfo) -> WarehouseState:
+    """A state this package published: its members passed the key checks, so
+    they hold at most one smallint key space per dimension and need no count."""
     return WarehouseState(
         store.read(info, MEMBERS_TABLE),
         store.read(info, MARKS_TABLE),
         store.read(info, FACT_TABLE).select(*FACT_COLUMNS),
+        _member_rows=MEMBER_ROWS_BOUND,
     )

@@ -21,6 +21,7 @@ from starloom.operators.merge import merge_insert, merge_update_all, merge_updat
 from starloom.plans.fact import changed_employee_columns, employee_actions, fact_view, merge_fact
 from starloom.plans.load import (
     SnapshotLoad,
+    action_counts,
     feed_input,
     load_and_view,
     run_load,
@@ -92,13 +93,14 @@ def replay_snapshot_history(spark: SparkSession, base: str, root: str | None = N
     rows = []
     plan = [(d, "staged") for d in snapshot_dates(staged)] + [(d, "feed") for d in snapshot_dates(feed)]
     last_id = None
+    fact_rows = 0
     for d, source in plan:
         snap = staged_input(staged, d) if source == "staged" else feed_input(feed, d)
         out = run_load(spark, store, state, snap, base_load_id=last_id, count_actions=True)
         state = out.state
         if out.status == "published":
             last_id = out.load_id
-        fact_rows = state.fact.count()
+            fact_rows = out.counts["fact_rows"]
         c = out.counts
         rows.append((d, source, out.status, fact_rows, c.get("inserted", 0), c.get("updated", 0), c.get("deleted", 0)))
     return spark.createDataFrame(
@@ -153,34 +155,7 @@ def validate_snapshot(spark: SparkSession, base: str, source="staged", snapshot_
 
 def load_action_counts(spark: SparkSession, base: str, snapshot_date="2021-01-01") -> DataFrame:
     """What loading one staged snapshot would do to each table, without loading it."""
-    plan = _plan(spark, base, snapshot_date)
-    old = plan.state
-    failed = plan.violations().limit(1).count() > 0
-    new_members = old.members if failed else plan.sync.members
-
-    member_cols = ["member_desc", "parent_id", "start_time", "end_time"]
-    o = old.members.select("dimension", "member_id", F.struct(*member_cols).alias("_o"))
-    n = new_members.select("dimension", "member_id", F.struct(*member_cols).alias("_n"))
-    dims = o.join(n, ["dimension", "member_id"], "full_outer").select(
-        F.col("dimension").alias("table_name"),
-        F.when(F.col("_o").isNull(), "insert")
-        .when(F.col("_n").isNull(), "delete")
-        .when(~F.col("_o").eqNullSafe(F.col("_n")), "update")
-        .otherwise("unchanged").alias("action"),
-    )
-    if failed:
-        emp = old.fact.select("emp_id").distinct().select(F.lit("employee").alias("table_name"), F.lit("unchanged").alias("action"))
-    else:
-        emp = employee_actions(old.fact, plan.fact_source).select(F.lit("employee").alias("table_name"), "action")
-    counts = dims.unionByName(emp).groupBy("table_name").agg(
-        *[F.count(F.when(F.col("action") == a, 1)).alias(name) for a, name in
-          [("insert", "inserted"), ("update", "updated"), ("delete", "deleted"), ("unchanged", "unchanged")]]
-    )
-    tables = spark.createDataFrame([(d.name,) for d in DIMENSIONS] + [("employee",)], "table_name string")
-    return tables.join(counts, "table_name", "left").select(
-        "table_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
-                        ("inserted", "updated", "deleted", "unchanged")]
-    )
+    return action_counts(_plan(spark, base, snapshot_date))
 
 
 # -- snapshot views ----------------------------------------------------------
