@@ -2,7 +2,7 @@
 
 from starloom.sources.feed import accepted_rows, classify_lines, file_summary, read_delimited, rejected_lines
 from starloom.sources.store import LoadInfo, LoadStore, shared_folder
-from starloom.sources.tables import as_date, read_table, snapshot_rows, table_path
+from starloom.sources.tables import as_date, ensure_table, read_table, snapshot_rows, table_path
 
 __all__ = [
     "LoadInfo",
@@ -10,6 +10,7 @@ __all__ = [
     "accepted_rows",
     "as_date",
     "classify_lines",
+    "ensure_table",
     "file_summary",
     "read_delimited",
     "read_table",

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,14 +76,15 @@ def accepted_rows(
 def rejected_lines(classified: DataFrame, max_rejects: int) -> DataFrame:
     """Rejected lines with their reason and whether their file is over budget.
 
-    The per-file count is a window over rejects only, which are few.
+    Rejects are counted per file by a partial aggregate and joined back, so
+    a file that is mostly garbage never lands in one task.
     """
     rejects = classified.filter(F.col("kind") == "reject")
-    per_file = Window.partitionBy("source_file")
-    return rejects.select(
+    per_file = rejects.groupBy("source_file").agg((F.count(F.lit(1)) > max_rejects).alias("file_failed"))
+    return rejects.join(per_file, "source_file").select(
         "source_file", "snapshot_date", "line_no", "line", "reason",
         F.col("field_count").cast("int").alias("field_count"),
-        (F.count(F.lit(1)).over(per_file) > max_rejects).alias("file_failed"),
+        "file_failed",
     )
 
 

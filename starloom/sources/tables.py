@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def table_path(base: str, name: str) -> str:
@@ -24,3 +26,11 @@ def as_date(value: dt.date | str) -> dt.date:
 def snapshot_rows(staged: DataFrame, snapshot_date: dt.date | str) -> DataFrame:
     """Rows of one snapshot; a date-partitioned table prunes to one folder."""
     return staged.filter(F.col("snapshot_date") == F.lit(as_date(snapshot_date)))
+
+
+def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Scan a table with a fixed schema; a table not created yet reads as empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
