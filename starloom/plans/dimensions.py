@@ -38,7 +38,6 @@ from starloom.plans.model import (
 )
 from starloom.plans.state import WarehouseState
 
-FAILURE_COLUMNS = ["dimension", "reason", "key", "occurrences"]
 
 
 @dataclass

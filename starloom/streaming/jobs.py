@@ -156,9 +156,10 @@ def stream_feed_loads(spark: SparkSession, base: str, as_of=AS_OF, root: str | N
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_partial(batch, f"{root}/lines", batch_id)
-        staged = read_partials(spark, f"{root}/lines", schema)
         arrivals = batch.groupBy("snapshot_date").agg(F.min("received_at").alias("first_arrival"))
         dates = [r[0] for r in arrivals.orderBy("first_arrival", "snapshot_date").collect()]
+        # Only the snapshots this batch touches are reloaded; the filter reaches the Parquet scan.
+        staged = read_partials(spark, f"{root}/lines", schema).filter(F.col("snapshot_date").isin(dates))
         for d in dates:
             latest, last_date = current()
             if last_date is not None and d < last_date:
