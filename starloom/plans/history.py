@@ -241,3 +241,35 @@ def snapshot_column_profile(spark: SparkSession, base: str) -> DataFrame:
         F.count_distinct("value").alias("distinct_values"),
         F.max(F.length("value")).cast("int").alias("max_length"),
     )
+
+
+def department_transfers(spark: SparkSession, base: str) -> DataFrame:
+    """People who changed department between consecutive snapshots, per pair of departments.
+
+    Employees listed exactly once in both snapshots of a pair, with a known
+    department in each, count when the normalised department differs. The
+    comparison is an equi-join on (snapshot pair, emp_id), so it spreads by
+    employee however large one department is.
+    """
+    staged = _staged(spark, base)
+    pairs = _pairs_bounded(staged).filter(F.col("prev_date").isNotNull())
+    per = (
+        staged.select("snapshot_date", parse_emp_id("emp_id").alias("emp_id"),
+                      member_key("department_desc").alias("dept"))
+        .filter(F.col("emp_id").isNotNull())
+        .groupBy("snapshot_date", "emp_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.any_value("dept").alias("dept"))
+        .filter((F.col("n") == 1) & F.col("dept").isNotNull())
+    )
+    cur = per.join(pairs, "snapshot_date").select("snapshot_date", "prev_date", "emp_id", F.col("dept").alias("to_dept"))
+    prev = per.select(F.col("snapshot_date").alias("prev_date"), "emp_id", F.col("dept").alias("from_dept"))
+    moves = cur.join(prev, ["prev_date", "emp_id"]).filter(F.col("to_dept") != F.col("from_dept"))
+    return moves.groupBy("snapshot_date", "prev_date", "from_dept", "to_dept").agg(
+        F.count_distinct("emp_id").alias("employees")
+    ).select(
+        "snapshot_date",
+        F.col("prev_date").alias("previous_date"),
+        F.col("from_dept").alias("from_department"),
+        F.col("to_dept").alias("to_department"),
+        "employees",
+    )
