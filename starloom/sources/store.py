@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,8 +121,15 @@ class LoadStore:
         load_id = self.next_id() if load_id is None else load_id
         self._next_id = max(self.next_id(), load_id + 1)
         folder = f"{self.root}/load-{load_id:08d}-{uuid.uuid4().hex[:8]}"
-        for name, df in tables.items():
+
+        def write(item):
+            name, df = item
             df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+
+        # The tables are independent jobs; Spark runs them side by side. The
+        # marker follows only after every one of them has committed.
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            list(pool.map(write, tables.items()))
         marker = self.spark.createDataFrame(
             [(load_id, folder, snapshot_date, source, base_load_id, dt.datetime.now())], MARKER_SCHEMA
         )
