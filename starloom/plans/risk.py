@@ -70,12 +70,12 @@ def training_examples(staged: DataFrame) -> DataFrame:
 
 
 def risk_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC, outputCol="features")
-    lr = LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    lr = LogisticRegression(maxIter=25, regParam=0.01, elasticNetParam=0.0, standardization=True)
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def _fill_categories(df: DataFrame) -> DataFrame:
@@ -104,8 +104,9 @@ def recent_hires(spark: SparkSession, base: str, as_of: dt.date) -> DataFrame:
 def early_dismissal_risk_model(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     """Scores of recent hires: probability of being fired within 60 days."""
     as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
-    train = _fill_categories(training_examples(read_table(spark, base, "hr_staged_rows")))
+    train = _fill_categories(training_examples(read_table(spark, base, "hr_staged_rows"))).persist()
     model = risk_pipeline().fit(train)
+    train.unpersist()
     scored = model.transform(_fill_categories(recent_hires(spark, base, as_of)))
     return scored.select(
         "emp_id",
