@@ -8,7 +8,8 @@ from starloom.operators.checks import (
     check_not_null,
     check_primary_key,
 )
-from starloom.operators.keys import KeyRangeError, assign_surrogate_keys, rank_globally, rank_within_groups
+from starloom.operators.columns import map_attributes, override_values, project_columns
+from starloom.operators.keys import assign_surrogate_keys, rank_globally, rank_within_groups
 from starloom.operators.members import distinct_members, explode_members, lookup_existing_keys, published_member_keys
 from starloom.operators.merge import (
     any_changed,
@@ -23,7 +24,6 @@ from starloom.operators.merge import (
 from starloom.operators.sizing import bounded_broadcast
 
 __all__ = [
-    "KeyRangeError",
     "any_changed",
     "assign_surrogate_keys",
     "bounded_broadcast",
@@ -38,11 +38,14 @@ __all__ = [
     "distinct_members",
     "explode_members",
     "lookup_existing_keys",
+    "map_attributes",
     "merge_delete_missing",
     "merge_insert",
     "merge_sync",
     "merge_update_all",
     "merge_update_changed",
+    "override_values",
+    "project_columns",
     "published_member_keys",
     "rank_globally",
     "rank_within_groups",

@@ -14,10 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-class KeyRangeError(ValueError):
-    """A new key would not fit the key column's type."""
-
-
 def rank_within_groups(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], name: str = "rank") -> DataFrame:
     """1-based row number per group in ``order_by`` order.
 

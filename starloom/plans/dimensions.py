@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import member_key, norm, spelling
+from starloom.operators.columns import map_attributes, override_values
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.members import distinct_members, published_member_keys
 from starloom.operators.sizing import bounded_broadcast
@@ -62,10 +63,7 @@ class DimensionSync:
 
 
 def _shift_times(key):
-    start = end = None
-    for label, (s, e) in SHIFT_TIMES.items():
-        start = F.when(key == label, s) if start is None else start.when(key == label, s)
-        end = F.when(key == label, e) if end is None else end.when(key == label, e)
+    start, end = map_attributes(key, SHIFT_TIMES, 2)
     return start, end
 
 
@@ -86,9 +84,7 @@ def _position_departments(staged: DataFrame, departments: DataFrame, dept_rows:
         .distinct()
     )
     dept_ids = departments.select(F.col("member_key").alias("dept_key"), F.col("member_id").alias("dept_id"))
-    dept = F.col("dept_id")
-    for title, key in DEPARTMENT_OVERRIDES.items():
-        dept = F.when((F.col("member_key") == title) & dept.isNotNull(), F.lit(key).cast("smallint")).otherwise(dept)
+    dept = override_values(F.col("dept_id"), F.col("member_key"), DEPARTMENT_OVERRIDES).cast("smallint")
     resolved = pairs.join(bounded_broadcast(dept_ids, rows=dept_rows), "dept_key", "left").select(
         "member_key", dept.alias("dept_id")
     )

@@ -22,6 +22,7 @@ from starloom.functions.convert import (
 )
 from starloom.functions.text import norm
 from starloom.operators.checks import check_cardinality_many
+from starloom.operators.columns import override_values
 from starloom.plans.model import DEPARTMENT_OVERRIDES, EMP_ID_MAX, TEXT_WIDTHS
 
 # Converted columns: (output name, staged column, parser), in failure-report order.
@@ -123,9 +124,7 @@ def _cardinality_rows() -> Column:
     non-NULL departments count as one value.
     """
     title = norm("position_desc")
-    dept = norm("department_desc")
-    for key in DEPARTMENT_OVERRIDES:
-        dept = F.when((title == key) & dept.isNotNull(), F.lit(key)).otherwise(dept)
+    dept = override_values(norm("department_desc"), title, {key: key for key in DEPARTMENT_OVERRIDES})
     return F.array(
         F.struct(F.lit("emp_id").alias("check"), F.col("emp_id_value").cast("string").alias("key"),
                  F.lit(None).cast("string").alias("value")),

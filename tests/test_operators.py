@@ -130,3 +130,14 @@ def test_delete_restrict_lists_referenced_deletions(spark):
     fact = spark.createDataFrame([(1,), (1,)], "x_id int")
     got = [tuple(r) for r in check_delete_restrict(deleted, "member_id", {"fact_rows": (fact, "x_id")}).collect()]
     assert got == [(1, "a", 2)]
+
+
+def test_column_operators(spark):
+    from starloom.operators import map_attributes, override_values, project_columns
+
+    df = spark.createDataFrame([("accountant i", 3), ("accountant i", None), ("seller", 2)], "t string, d int")
+    got = [r[0] for r in df.select(override_values(F.col("d"), F.col("t"), {"accountant i": 1})).collect()]
+    assert got == [1, None, 2]
+    start, end = map_attributes(F.col("t"), {"seller": ("09:00:00", "17:00:00")}, 2)
+    assert [tuple(r) for r in df.select(start, end).collect()] == [(None, None), (None, None), ("09:00:00", "17:00:00")]
+    assert project_columns(df, {"title": "t", "twice": F.col("d") * 2}).columns == ["title", "twice"]
