@@ -209,6 +209,7 @@ def run_load(
     snap: SnapshotInput,
     base_load_id: int | None = None,
     count_actions: bool = False,
+    load_id: int | None = None,
 ) -> LoadOutcome:
     """Check and publish one snapshot on top of ``state``.
 
@@ -217,12 +218,12 @@ def run_load(
     """
     plan = SnapshotLoad(spark, state, snap)
     try:
-        return _check_and_publish(plan, store, state, snap, base_load_id, count_actions)
+        return _check_and_publish(plan, store, state, snap, base_load_id, count_actions, load_id)
     finally:
         plan.release()
 
 
-def _check_and_publish(plan, store, state, snap, base_load_id, count_actions) -> LoadOutcome:
+def _check_and_publish(plan, store, state, snap, base_load_id, count_actions, load_id) -> LoadOutcome:
     bad = plan.violations().count()
     if bad:
         return LoadOutcome(snap.snapshot_date, snap.source, "failed", state, violations=bad)
@@ -243,7 +244,7 @@ def _check_and_publish(plan, store, state, snap, base_load_id, count_actions) ->
     tables = {MEMBERS_TABLE: new.members, MARKS_TABLE: new.marks, FACT_TABLE: new.fact}
     if snap.rejects is not None:
         tables[REJECTS_TABLE] = snap.rejects
-    info = store.publish(tables, snap.snapshot_date, snap.source, base_load_id=base_load_id)
+    info = store.publish(tables, snap.snapshot_date, snap.source, base_load_id=base_load_id, load_id=load_id)
     return LoadOutcome(
         snap.snapshot_date, snap.source, "published", state_from_load(store, info), load_id=info.load_id, counts=counts
     )

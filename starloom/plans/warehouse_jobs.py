@@ -123,7 +123,7 @@ def resume_interrupted_load(spark: SparkSession, base: str, root: str | None = N
     )
     log = delivered.unionByName(store.log())
     last = log.filter(F.col("status") == "published").agg(F.max("snapshot_date")).collect()[0][0]
-    next_id = (log.agg(F.max("load_id")).collect()[0][0] or 0) + 1
+    next_id = max((log.agg(F.max("load_id")).collect()[0][0] or 0) + 1, store.next_id())
     feed = _feed(spark, base)
     state = _current_state(spark, base, store)
     fact_rows = state.fact.count()
@@ -135,7 +135,7 @@ def resume_interrupted_load(spark: SparkSession, base: str, root: str | None = N
         snap = feed_input(feed, d)
         started = dt.datetime.now()
         store.append_log([(next_id, d, snap.source_path, "started", started, None, None)])
-        out = run_load(spark, store, state, snap)
+        out = run_load(spark, store, state, snap, load_id=next_id)
         status = out.status
         message = None if status == "published" else f"{out.violations} check violations"
         store.append_log([(next_id, d, snap.source_path, status, started, dt.datetime.now(), message)])
