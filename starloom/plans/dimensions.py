@@ -72,8 +72,8 @@ def _marks_frame(spark: SparkSession, marks: dict[str, int], saved_at=None) -> D
     return spark.createDataFrame(rows, MARK_SCHEMA)
 
 
-def _position_departments(staged: DataFrame, departments: DataFrame, dept_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Each title's department key, and the titles whose department is not single.
+def _position_departments(staged: DataFrame, departments: DataFrame, dept_rows: int) -> DataFrame:
+    """Each title's department key, for titles whose rows give exactly one department.
 
     Rows are reduced to distinct (title, department) pairs before the
     department lookup, so a hot department costs one partial aggregate.
@@ -92,15 +92,29 @@ def _position_departments(staged: DataFrame, departments: DataFrame, dept_rows:
         (F.count_distinct("dept_id") + F.max(F.col("dept_id").isNull().cast("int"))).alias("values"),
         F.max("dept_id").alias("parent_id"),
     )
-    bad = per_title.filter((F.col("values") != 1) | F.col("parent_id").isNull())
-    good = per_title.filter((F.col("values") == 1) & F.col("parent_id").isNotNull()).select("member_key", "parent_id")
-    failures = bad.select(
+    return per_title.filter((F.col("values") == 1) & F.col("parent_id").isNotNull()).select("member_key", "parent_id")
+
+
+def _title_failures(staged: DataFrame) -> DataFrame:
+    """Titles whose rows do not give exactly one known department.
+
+    Decided on department keys before any key is issued: synced departments
+    map keys to ids one to one, and an overridden title's known departments
+    all become the one override value.
+    """
+    title = member_key("position_desc")
+    dept = override_values(member_key("department_desc"), title, {t: t for t in DEPARTMENT_OVERRIDES})
+    pairs = staged.select(title.alias("key"), dept.alias("dept")).filter(F.col("key").isNotNull()).distinct()
+    per_title = pairs.groupBy("key").agg(
+        (F.count_distinct("dept") + F.max(F.col("dept").isNull().cast("int"))).alias("values"),
+        F.max("dept").alias("any_dept"),
+    )
+    return per_title.filter((F.col("values") != 1) | F.col("any_dept").isNull()).select(
         F.lit("position").alias("dimension"),
         F.lit("position_department").alias("reason"),
-        F.col("member_key").alias("key"),
+        "key",
         F.col("values").cast("bigint").alias("occurrences"),
     )
-    return good, failures
 
 
 def _sync_situation(staged: DataFrame, current: DataFrame, old_mark: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -140,8 +154,8 @@ def sync_dimensions(spark: SparkSession, state: WarehouseState, staged: DataFram
     """Sync every dimension of ``state`` with the typed snapshot ``staged``.
 
     Runs one small job to count incoming and new members per dimension (so
-    key ranges are checked before any key is issued) and one that
-    checkpoints the new members (at most one smallint key space per
+    key ranges are checked before any key is issued) and to find titles and
+    situation ids that break their rule, and one that checkpoints the new members (at most one smallint key space per
     dimension) into the shared checkpoint folder; every lookup and check
     then reads that short-lineage copy.
     """
@@ -152,15 +166,29 @@ def sync_dimensions(spark: SparkSession, state: WarehouseState, staged: DataFram
     matched = incoming.join(published, ["dimension", "member_key"], "left").persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    counts = {
-        r.dimension: (int(r.incoming), int(r.new))
-        for r in matched.groupBy("dimension")
+    old_marks = state.mark_values()
+    situation, situation_failures, per_id = _sync_situation(staged, state.dimension("situation"), old_marks.get("situation", 0))
+    title_failures = _title_failures(staged)
+
+    # One job: incoming and new members per dimension, plus whether any title
+    # or situation id breaks its rule.
+    flags = title_failures.select("dimension").limit(1).unionByName(situation_failures.select("dimension").limit(1))
+    summary = (
+        matched.groupBy("dimension")
         .agg(F.count(F.lit(1)).alias("incoming"), F.count(F.when(F.col("member_id").isNull(), 1)).alias("new"))
+        .withColumn("failed", F.lit(False))
+        .unionByName(flags.select(
+            "dimension", F.lit(0).cast("long").alias("incoming"), F.lit(0).cast("long").alias("new"),
+            F.lit(True).alias("failed"),
+        ))
         .collect()
-    }
-    old_marks = state.mark_values()
+    )
+    counts = {r.dimension: (int(r.incoming), int(r.new)) for r in summary if not r.failed}
+    flagged = {r.dimension for r in summary if r.failed}
 
     too_many = [d for d, (_, new) in counts.items() if old_marks.get(d, 0) + new > KEY_MAX]
+    if "department" in too_many:
+        flagged.add("position")  # titles cannot resolve departments that got no key
     kept = matched.filter(F.col("member_id").isNotNull()).select("dimension", "member_key", "member_id", "member_desc")
     new = matched.filter(F.col("member_id").isNull() & ~F.col("dimension").isin(too_many)).select(
         "dimension", "member_key", F.col("spelling").alias("member_desc")
@@ -171,7 +199,7 @@ def sync_dimensions(spark: SparkSession, state: WarehouseState, staged: DataFram
     generated = kept.unionByName(keyed)
 
     departments = generated.filter(F.col("dimension") == "department")
-    titles, title_failures = _position_departments(staged, departments, counts.get("department", (0, 0))[0])
+    titles = _position_departments(staged, departments, counts.get("department", (0, 0))[0])
     start, end = _shift_times(F.col("member_key"))
     with_attrs = (
         generated.join(titles.withColumn("dimension", F.lit("position")), ["dimension", "member_key"], "left")
@@ -185,16 +213,12 @@ def sync_dimensions(spark: SparkSession, state: WarehouseState, staged: DataFram
         )
     )
 
-    situation, situation_failures, per_id = _sync_situation(staged, state.dimension("situation"), old_marks.get("situation", 0))
-
     range_failures = spark.createDataFrame(
         [(d, "key_range", None, counts[d][1]) for d in too_many],
         "dimension string, reason string, key string, occurrences bigint",
     )
     failures = range_failures.unionByName(title_failures).unionByName(situation_failures)
-    failed = tuple(too_many) + tuple(
-        r[0] for r in title_failures.unionByName(situation_failures).select("dimension").distinct().collect()
-    )
+    failed = tuple(too_many) + tuple(sorted(flagged - set(too_many)))
     members = (
         with_attrs.unionByName(situation.drop("_new"))
         .filter(~F.col("dimension").isin(list(failed)))

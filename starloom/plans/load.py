@@ -224,22 +224,26 @@ def run_load(
 
 
 def _check_and_publish(plan, store, state, snap, base_load_id, count_actions, load_id) -> LoadOutcome:
-    bad = plan.violations().count()
+    # The check count, and the action counts when asked for, come back from one job.
+    summary = plan.violations().agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit("violations").alias("kind"), F.col("n"),
+        *[F.lit(0).cast("long").alias(c) for c in ("inserted", "updated", "deleted", "fact_rows")],
+    )
+    if count_actions:
+        actions = employee_actions(state.fact, plan.fact_source).agg(
+            *[F.count(F.when(F.col("action") == a, 1)).alias(name)
+              for a, name in (("insert", "inserted"), ("update", "updated"), ("delete", "deleted"))],
+            F.coalesce(F.sum("source_rows"), F.lit(0)).cast("long").alias("fact_rows"),
+        )
+        summary = summary.unionByName(actions.select(F.lit("actions").alias("kind"), F.lit(0).cast("long").alias("n"), "*"))
+    rows = {r.kind: r for r in summary.collect()}
+    bad = rows["violations"].n
     if bad:
         return LoadOutcome(snap.snapshot_date, snap.source, "failed", state, violations=bad)
     counts = {}
     if count_actions:
-        row = (
-            employee_actions(state.fact, plan.fact_source)
-            .groupBy()
-            .agg(
-                *[F.count(F.when(F.col("action") == a, 1)).alias(a) for a in ("insert", "update", "delete")],
-                F.sum("source_rows").alias("fact_rows"),
-            )
-            .collect()[0]
-        )
-        counts = {"inserted": row["insert"], "updated": row["update"], "deleted": row["delete"],
-                  "fact_rows": row["fact_rows"] or 0}
+        r = rows["actions"]
+        counts = {"inserted": r.inserted, "updated": r.updated, "deleted": r.deleted, "fact_rows": r.fact_rows}
     new = plan.new_state()
     tables = {MEMBERS_TABLE: new.members, MARKS_TABLE: new.marks, FACT_TABLE: new.fact}
     if snap.rejects is not None:
