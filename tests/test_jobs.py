@@ -14,7 +14,7 @@ from starloom.streaming import jobs as streaming
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def test_stream_of_feed_equals_loading_newer_snapshots_in_order(spark, sf0001):
@@ -45,3 +45,14 @@ def test_action_counts_for_a_snapshot_just_loaded_are_all_unchanged(spark, sf000
     moved = again.filter((F.col("inserted") + F.col("updated") + F.col("deleted")) > 0).collect()
     assert moved == []
     assert again.agg(F.sum("unchanged")).first()[0] > 0
+
+
+def test_fact_source_and_checks_ignore_row_order_and_partitioning(spark, sf0001):
+    staged = spark.read.parquet(f"{sf0001}/hr_staged_rows.parquet")
+    shuffled = staged.repartition(7, F.rand(5)).sortWithinPartitions(F.rand(9))
+    for day in ("2021-01-01", "2022-03-01"):
+        a = SnapshotLoad(spark, published_state(spark, sf0001), staged_input(staged, day))
+        b = SnapshotLoad(spark, published_state(spark, sf0001), staged_input(shuffled, day))
+        assert rows(a.fact_source) == rows(b.fact_source)
+        assert rows(a.violations()) == rows(b.violations())
+        assert rows(a.sync.members) == rows(b.sync.members)
