@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import language, secrets, shards, token_counts
+from starloom.llm import language, maxscore, secrets, shards, token_counts, vantage
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -68,3 +68,15 @@ def identify_document_languages(spark: SparkSession, base: str) -> DataFrame:
         F.col("language.score").alias("score"),
         F.col("language.rejected").alias("rejected"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    found = vantage.nearest_neighbours(_table(spark, base, "embeddings"), "id % 20 = 0", k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def top_embedding_matches(spark: SparkSession, base: str) -> DataFrame:
+    """The 10 best matches of every hundredth embedding by quantised weights."""
+    found = maxscore.top_matches(_table(spark, base, "embeddings"), "id % 100 = 0", k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
