@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import language, maxscore, secrets, shards, token_counts, vantage
+from starloom.llm import language, maxscore, packing, secrets, shards, token_counts, vantage
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -80,3 +80,8 @@ def top_embedding_matches(spark: SparkSession, base: str) -> DataFrame:
     """The 10 best matches of every hundredth embedding by quantised weights."""
     found = maxscore.top_matches(_table(spark, base, "embeddings"), "id % 100 = 0", k=10)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def pack_all_documents(spark: SparkSession, base: str) -> DataFrame:
+    """All documents in training sequences of at most 4096 tokens."""
+    return packing.pack_documents(_table(spark, base, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1, capacity=4096)
