@@ -74,7 +74,7 @@ class WordIds:
         except KeyError:
             own = set(words)
             self._learn({w for w in own if w not in self.known})
-            if len(own - self.known.keys()):  # the memory was emptied for this text
+            if not all(w in self.known for w in own):  # the memory was emptied for this text
                 self._learn(own)
             return b"".join(map(self.known.__getitem__, words))
 
