@@ -162,7 +162,7 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``class_id`` (smallest id of the class) and ``text_hash`` for each document.
+    """``id_col``, ``class_id`` (smallest id of the class), ``text_hash`` and ``class_hash`` (both null for a null text) for each document.
 
     Equal texts are one class, recognised by a 64-bit hash. Texts without a
     word are copies only of equal ones. A null text has no copies and gets a
@@ -206,5 +206,24 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
     ids = rows.groupBy("node").agg(F.min(id_col).alias("least_id")).filter("node is not null")
     labelled = ids.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     names = labelled.groupBy("class").agg(F.min("least_id").alias("class_id"))
-    named = labelled.join(names, "class").select("node", "class_id")
-    return rows.select(id_col, "node").join(named, "node", "left").select(id_col, "class_id", F.col("node").alias("text_hash"))
+    named = labelled.join(names, "class").select("node", "class_id", F.col("class").alias("class_hash"))
+    return rows.select(id_col, "node").join(named, "node", "left").select(id_col, "class_id", F.col("node").alias("text_hash"), "class_hash")
+
+
+def drop_near_copies(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each class of near copies: that with the smallest id.
+
+    Of repeated rows with that id and text any one stays. Rows with a null text all stay.
+    """
+    classes = near_copy_classes(docs, least, id_col, text_col).filter("class_hash is not null")
+    per_text = classes.groupBy("class_hash", "text_hash", F.col(id_col).alias("_id")).agg(F.count("*").alias("_n"))
+    first = F.min_by(F.struct("text_hash", "_id", "_n"), F.struct(F.col("_id").isNull(), "_id", "text_hash"))
+    kept = checkpointed(per_text.groupBy("class_hash").agg(first.alias("k")).select(F.col("k.text_hash").alias("_node"), "k._id", "k._n"))
+    rows = docs.withColumn("_node", F.xxhash64(text_col))
+
+    def those(of: DataFrame) -> DataFrame:
+        return rows.join(of.withColumnRenamed("_node", "_kept"), (F.col("_node") == F.col("_kept")) & F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
+
+    out = docs.filter(F.col(text_col).isNull()).unionByName(those(kept.filter("_n = 1")).drop("_node"))
+    repeated = kept.filter("_n > 1")
+    return out if repeated.isEmpty() else out.unionByName(those(repeated).dropDuplicates(["_node"]).drop("_node"))

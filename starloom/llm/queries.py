@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import language, maxscore, packing, secrets, shards, token_counts, vantage
+from starloom.llm import backoff, language, maxscore, near_copies, packing, piece_lattice, secrets, shards, token_counts, vantage
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -85,3 +85,21 @@ def top_embedding_matches(spark: SparkSession, base: str) -> DataFrame:
 def pack_all_documents(spark: SparkSession, base: str) -> DataFrame:
     """All documents in training sequences of at most 4096 tokens."""
     return packing.pack_documents(_table(spark, base, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1, capacity=4096)
+
+
+def near_copy_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The class of near copies of every document, named by its smallest ``doc_id``."""
+    return near_copies.near_copy_classes(_table(spark, base, "documents")).select("doc_id", "class_id")
+
+
+def encode_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The piece ids of every document, and whether they decode to its text."""
+    model = _tokenizer("piece_bpe_32k.model")
+    encoded = piece_lattice.encode_pieces(_table(spark, base, "documents").select("doc_id", "text"), model)
+    decoded = piece_lattice.decode_pieces(encoded, model)
+    return decoded.select("doc_id", "piece_ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def score_all_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How predictable every document is from the word pairs of all others."""
+    return backoff.score_documents(_table(spark, base, "documents"), order=2)
