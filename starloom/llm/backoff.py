@@ -61,7 +61,7 @@ def backoff_scores(texts: list[str], order: int, keys: np.ndarray, totals: np.nd
         else:
             # the context of a word ends one word earlier
             before = np.concatenate(([1], context[:-1])) if len(context) else context
-            best = np.where(count > 0, np.log(np.maximum(count, 1) / np.maximum(before, 1)), best + math.log(BACKOFF))
+            best = np.where(count > 0, np.log(np.maximum(count, 1) / np.maximum(before, 1)), best + math.log(BACKOFF) * (gram != 0))
         context = count
     return np.bincount(owner, weights=best, minlength=len(texts)), np.bincount(owner, minlength=len(texts))
 

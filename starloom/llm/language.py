@@ -113,8 +113,9 @@ def train_language_model(
                     found += trigram_counts(text, size) > 0
                     per_lang[lang] = per_lang.get(lang, 0) + 1
         grams = found.nonzero()[0]
-        yield pd.DataFrame({"gram": grams, "lang": None, "n": found[grams]})
-        yield pd.DataFrame({"gram": -1, "lang": list(per_lang), "n": list(per_lang.values())})
+        if per_lang:
+            names = [*[None] * len(grams), *per_lang]
+            yield pd.DataFrame({"gram": [*grams, *[-1] * len(per_lang)], "lang": names, "n": [*found[grams], *per_lang.values()]})
 
     counts = rows.select("text", "lang").mapInPandas(frequencies, "gram int, lang string, n long").groupBy("gram", "lang").agg(F.sum("n").alias("n")).collect()
     per_lang = {r["lang"]: r["n"] for r in counts if r["gram"] < 0}

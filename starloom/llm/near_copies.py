@@ -26,10 +26,12 @@ BANDS = 20
 #: Pairs of runs in a band; together they must agree.
 PER_BAND = 2
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, BANDS * PER_BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: Members of a band that one task compares with each other.
-CHUNK = 1024
+#: Members of a band that are compared with each other at first, and later strays with all members.
+FIRST_CHUNK, CHUNK = 256, 1024
 #: Texts of the wanted similarity share fewer of their 40 smallest hashes about once in 10,000 pairs.
 LIKELY = 0.55
+#: Bins of the finer sketch, and the share of equal bins that such texts miss about as rarely.
+BINS, NEARLY = 512, 0.74
 
 
 def labelled_runs(text: str) -> np.ndarray:
@@ -43,11 +45,15 @@ def labelled_runs(text: str) -> np.ndarray:
     return mix(runs + occurrence * np.uint64(0xD6E8FEB86659FD93))
 
 
-def sketch(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the bands, and 16 bits of the smallest hash of each function."""
+def sketch(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the bands, 16 bits of the smallest hash of each function, and 8 bits of the smallest run in each bin (0: none)."""
     runs = labelled_runs(text)
+    bins = np.zeros(BINS, dtype=np.uint8)
     if not len(runs):
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint16)
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint16), bins
+    ranked = np.sort(runs)
+    filled, first = np.unique(ranked >> np.uint64(55), return_index=True)
+    bins[filled] = np.maximum((ranked[first] >> np.uint64(47)).astype(np.uint8), 1)
     smallest, pairs = [], []
     step = max(1, 2_000_000 // len(runs))
     for at in range(0, len(_FACTORS), step):
@@ -60,7 +66,7 @@ def sketch(text: str) -> tuple[np.ndarray, np.ndarray]:
         pairs.append(mix(runs[np.minimum(first, second)]) + runs[np.maximum(first, second)])
     keys = np.concatenate(pairs).reshape(BANDS, PER_BAND)
     bands = mix(mix(keys[:, 0]) + keys[:, 1] + np.arange(BANDS, dtype=np.uint64))
-    return bands.view(np.int64), (np.concatenate(smallest) >> np.uint64(48)).astype(np.uint16)
+    return bands.view(np.int64), (np.concatenate(smallest) >> np.uint64(48)).astype(np.uint16), bins
 
 
 def aligned_words(a: np.ndarray, b: np.ndarray, band: int) -> int:
@@ -101,14 +107,24 @@ def alike(a: str, b: str, least: float) -> bool:
 
 def _agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Share of equal smallest hashes for each pair of rows."""
-    same = np.zeros((len(left), len(right)), dtype=np.float32)
+    same = np.zeros((len(left), len(right)), dtype=np.uint8)
     for i in range(left.shape[1]):
         same += left[:, i, None] == right[None, :, i]
-    return same / left.shape[1]
+    return same / np.float32(left.shape[1])
 
 
-def _minima(column: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(column), dtype=np.uint16).reshape(len(column), -1)
+def _similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Share of equal bins among those that either text of a pair fills."""
+    same = np.zeros((len(left), len(right)), dtype=np.uint16)
+    for i in range(BINS):
+        if (own := left[:, i]).any():
+            same += (own[:, None] == right[None, :, i]) & (own != 0)[:, None]
+    both = np.float32(left != 0) @ np.float32(right != 0).T
+    return same / np.maximum((left != 0).sum(axis=1)[:, None] + (right != 0).sum(axis=1)[None, :] - both, 1)
+
+
+def _rows(column: pd.Series, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column), dtype=kind).reshape(len(column), -1)
 
 
 def _pairs(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
@@ -117,7 +133,7 @@ def _pairs(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
 
 def _first_links(group: pd.DataFrame) -> pd.DataFrame:
     """Each member with the most typical one and with the one most like itself."""
-    nodes, same = group["node"].to_numpy(), _agreement(*[_minima(group["minima"])] * 2)
+    nodes, same = group["node"].to_numpy(), _agreement(*[_rows(group["minima"], np.uint16)] * 2)
     np.fill_diagonal(same, 0)
     rows = np.arange(len(nodes))
     ends = np.concatenate([np.full(len(nodes), same.sum(axis=1).argmax()), same.argmax(axis=1)])
@@ -131,7 +147,7 @@ def _other_links(strays: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
     if strays.empty or members.empty:
         return _pairs(np.zeros(0), np.zeros(0))
     apart = strays["class"].to_numpy()[:, None] != members["class"].to_numpy()[None, :]
-    i, j = np.nonzero(apart & (_agreement(_minima(strays["minima"]), _minima(members["minima"])) >= LIKELY))
+    i, j = np.nonzero(apart & (_similarity(_rows(strays["bins"], np.uint8), _rows(members["bins"], np.uint8)) >= NEARLY))
     return _pairs(strays["node"].to_numpy()[i], members["node"].to_numpy()[j])
 
 
@@ -171,20 +187,20 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
     """
     rows = docs.select(F.col(id_col), F.col(text_col).alias("text")).withColumn("node", F.when(F.col("text").isNotNull(), F.xxhash64("text")))
 
-    @F.pandas_udf("struct<bands:array<long>,minima:binary>")
+    @F.pandas_udf("struct<bands:array<long>,minima:binary,bins:binary>")
     def sketches(texts: pd.Series) -> pd.DataFrame:
         found = [sketch(t) for t in texts]
-        return pd.DataFrame({"bands": [b for b, _ in found], "minima": [m.tobytes() for _, m in found]})
+        return pd.DataFrame({"bands": [f[0] for f in found], "minima": [f[1].tobytes() for f in found], "bins": [f[2].tobytes() for f in found]})
 
     known = rows.filter("text is not null")
-    seen = checkpointed(known.select("node", sketches("text").alias("s")).groupBy("node").agg(F.first("s.bands").alias("bands"), F.first("s.minima").alias("minima")))
+    seen = checkpointed(known.select("node", sketches("text").alias("s")).groupBy("node").agg(F.first("s").alias("s")).select("node", "s.*"))
     keyed = seen.select("node", F.explode("bands").alias("band"))
     shared = keyed.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     members = checkpointed(keyed.join(shared, "band").join(seen.select("node", "minima"), "node"))
     wanted = members.select("node").distinct()
     texts = known.select("node", "text").join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
 
-    chunk = F.pmod(F.xxhash64("node", "band"), F.ceil(F.col("n") / CHUNK)).alias("chunk")
+    chunk = F.pmod(F.xxhash64("node", "band"), F.ceil(F.col("n") / FIRST_CHUNK)).alias("chunk")
     first = members.select("band", chunk, "node", "minima").groupBy("band", "chunk").applyInPandas(_first_links, "a long, b long").distinct()
     first = checkpointed(first)
     links = checkpointed(verified(first, texts, least))
@@ -193,12 +209,13 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
     own = members.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     per_class = own.groupBy("band", "class").agg(F.count("*").alias("k"))
     mixed = per_class.groupBy("band").agg(F.max_by("class", F.struct("k", "class")).alias("main"), F.max("k").alias("most"), F.sum("k").alias("all")).filter("most < `all`")
-    own = checkpointed(own.join(mixed, "band").select("band", "node", "minima", "class", "main", (F.col("all") - F.col("most")).alias("strays"), "n"))
+    own = own.join(mixed, "band").join(seen.select("node", "bins"), "node")
+    own = checkpointed(own.select("band", "node", "bins", "class", "main", (F.col("all") - F.col("most")).alias("strays"), "n"))
     parts = lambda total: F.ceil(F.col(total) / CHUNK)
     every = lambda total: F.explode(F.sequence(F.lit(0).cast("long"), parts(total) - 1))
     place = lambda total: F.pmod(F.xxhash64("node"), parts(total))
-    strays = own.filter("class != main").select("band", "node", "minima", "class", place("strays").alias("i"), every("n").alias("j"))
-    others = own.select("band", "node", "minima", "class", place("n").alias("j"), every("strays").alias("i"))
+    strays = own.filter("class != main").select("band", "node", "bins", "class", place("strays").alias("i"), every("n").alias("j"))
+    others = own.select("band", "node", "bins", "class", place("n").alias("j"), every("strays").alias("i"))
     more = strays.groupBy("band", "i", "j").cogroup(others.groupBy("band", "i", "j")).applyInPandas(_other_links, "a long, b long").distinct()
     more = checkpointed(more.join(first, ["a", "b"], "left_anti"))
     classes = connected(links.union(verified(more, texts, least)))
