@@ -30,6 +30,8 @@ _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, BANDS * PER_BAND, dtype
 FIRST_CHUNK, CHUNK = 256, 1024
 #: Texts of the wanted similarity share fewer of their 40 smallest hashes about once in 10,000 pairs.
 LIKELY = 0.55
+#: Members that one task takes at a time, apart from the last group's.
+UNIT = 5000
 #: Bins of the finer sketch, and the share of equal bins that such texts miss about as rarely.
 BINS, NEARLY = 512, 0.74
 
@@ -131,24 +133,41 @@ def _pairs(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}, dtype="int64").drop_duplicates()
 
 
-def _first_links(group: pd.DataFrame) -> pd.DataFrame:
-    """Each member with the most typical one and with the one most like itself."""
-    nodes, same = group["node"].to_numpy(), _agreement(*[_rows(group["minima"], np.uint16)] * 2)
+def _first_links(nodes: np.ndarray, minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each member with the most typical one; if that is not clearly alike, also with the one most like itself."""
+    same = _agreement(minima, minima)
     np.fill_diagonal(same, 0)
-    rows = np.arange(len(nodes))
-    ends = np.concatenate([np.full(len(nodes), same.sum(axis=1).argmax()), same.argmax(axis=1)])
-    rows = np.concatenate([rows, rows])
-    likely = same[rows, ends] >= LIKELY
-    return _pairs(nodes[rows[likely]], nodes[ends[likely]])
+    rows, centre, nearest = np.arange(len(nodes)), same.sum(axis=1).argmax(), same.argmax(axis=1)
+    typical = same[:, centre] >= LIKELY
+    closer = (same[:, centre] < 0.85) & (same[rows, nearest] >= LIKELY)
+    return np.concatenate([rows[typical], rows[closer]]), np.concatenate([np.full(typical.sum(), centre), nearest[closer]])
 
 
-def _other_links(strays: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-    """All likely pairs of a stray and a member of another class."""
+def _groups(table: pd.DataFrame, keys: list[str]) -> dict[tuple, np.ndarray]:
+    """Row positions of each group; many small groups in one call cost less than a call for each."""
+    return {k if isinstance(k, tuple) else (k,): v for k, v in table.groupby(keys, sort=False).indices.items()}
+
+
+def _link_members(unit: pd.DataFrame) -> pd.DataFrame:
+    nodes, minima = unit["node"].to_numpy(), _rows(unit["minima"], np.uint16)
+    found = [(own[a], own[b]) for own in _groups(unit, ["band", "chunk"]).values() for a, b in [_first_links(nodes[own], minima[own])]]
+    return _pairs(nodes[np.concatenate([a for a, _ in found])], nodes[np.concatenate([b for _, b in found])])
+
+
+def _link_strays(strays: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+    """All likely pairs of a stray and a member of another class in the same band."""
     if strays.empty or members.empty:
         return _pairs(np.zeros(0), np.zeros(0))
-    apart = strays["class"].to_numpy()[:, None] != members["class"].to_numpy()[None, :]
-    i, j = np.nonzero(apart & (_similarity(_rows(strays["bins"], np.uint8), _rows(members["bins"], np.uint8)) >= NEARLY))
-    return _pairs(strays["node"].to_numpy()[i], members["node"].to_numpy()[j])
+    left, right = _rows(strays["bins"], np.uint8), _rows(members["bins"], np.uint8)
+    kind, other = strays["class"].to_numpy(), members["class"].to_numpy()
+    held, a, b = _groups(members, ["band", "i", "j"]), [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    for key, own in _groups(strays, ["band", "i", "j"]).items():
+        met = held.get(key, a[0])
+        if len(met):
+            x, y = np.nonzero((kind[own][:, None] != other[met][None, :]) & (_similarity(left[own], right[met]) >= NEARLY))
+            a.append(own[x])
+            b.append(met[y])
+    return _pairs(strays["node"].to_numpy()[np.concatenate(a)], members["node"].to_numpy()[np.concatenate(b)])
 
 
 def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -201,7 +220,10 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
     texts = known.select("node", "text").join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
 
     chunk = F.pmod(F.xxhash64("node", "band"), F.ceil(F.col("n") / FIRST_CHUNK)).alias("chunk")
-    first = members.select("band", chunk, "node", "minima").groupBy("band", "chunk").applyInPandas(_first_links, "a long, b long").distinct()
+    units = members.count() // UNIT + 1
+    unit = lambda *keys: F.pmod(F.xxhash64(*keys), F.lit(units)).alias("unit")
+    first = members.select("band", chunk, "node", "minima").withColumn("unit", unit("band", "chunk"))
+    first = first.groupBy("unit").applyInPandas(_link_members, "a long, b long").distinct()
     first = checkpointed(first)
     links = checkpointed(verified(first, texts, least))
     classes = connected(links)
@@ -216,7 +238,7 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
     place = lambda total: F.pmod(F.xxhash64("node"), parts(total))
     strays = own.filter("class != main").select("band", "node", "bins", "class", place("strays").alias("i"), every("n").alias("j"))
     others = own.select("band", "node", "bins", "class", place("n").alias("j"), every("strays").alias("i"))
-    more = strays.groupBy("band", "i", "j").cogroup(others.groupBy("band", "i", "j")).applyInPandas(_other_links, "a long, b long").distinct()
+    more = strays.groupBy(unit("band", "i", "j")).cogroup(others.groupBy(unit("band", "i", "j"))).applyInPandas(_link_strays, "a long, b long").distinct()
     more = checkpointed(more.join(first, ["a", "b"], "left_anti"))
     classes = connected(links.union(verified(more, texts, least)))
 

@@ -102,15 +102,18 @@ def labelled_strings(docs: DataFrame, text_col: str = "text", sample_rows: int =
 def train_secret_model(strings: DataFrame, threshold: float = 1.0) -> SecretModel:
     """The two character models from the counts of ``labelled_strings`` (at most a few thousand rows).
 
-    Every pair starts with a small count. Random strings start at 1 for each
-    pair, so without labelled secrets their model is that of evenly random
-    characters; ordinary identifiers start at 0.5.
+    Random strings start with a count of 1 for each pair, so without labelled
+    secrets their model is that of evenly random characters; ordinary
+    identifiers start at 0.01. Where a character was seldom seen, the chances
+    of its successors lean towards those of all characters.
     """
-    counts = np.stack([np.full(_STATES * _STATES, 0.5), np.ones(_STATES * _STATES)])
+    counts = np.stack([np.full(_STATES * _STATES, 0.01), np.ones(_STATES * _STATES)])
     for row in strings.collect():
         counts[int(row["secret"]), row["pair"]] += row["n"]
     table = counts.reshape(2, _STATES, _STATES)
-    logs = np.log(table / table.sum(axis=2, keepdims=True))
+    overall = table.sum(axis=1, keepdims=True) / table.sum(axis=(1, 2), keepdims=True)
+    weight = table.sum(axis=(1, 2), keepdims=True) / _STATES
+    logs = np.log((table + weight * overall) / (table.sum(axis=2, keepdims=True) + weight))
     return SecretModel((logs[1] - logs[0]).ravel(), threshold)
 
 
