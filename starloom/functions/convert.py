@@ -16,11 +16,11 @@ from starloom.functions.text import _col
 #: Date meaning "still employed"; whitespace-only date text converts to it.
 SENTINEL_DATE = dt.date(1900, 1, 1)
 
-EMP_ID_PATTERN = r"^ *([0-9]{1,18}) *$"
-DMY_PATTERN = r"^ *([0-9]{1,2})[/.-]([0-9]{1,2})[/.-]([0-9]{4}) *$"
-BLANK_PATTERN = r"^\s*$"
-NUMBER_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
-SMALLINT_PATTERN = r"^ *0*([0-9]{1,5}) *$"
+EMP_ID_PATTERN = r"^ *([0-9]{1,18}) *\z"
+DMY_PATTERN = r"^ *([0-9]{1,2})[/.-]([0-9]{1,2})[/.-]([0-9]{4}) *\z"
+BLANK_PATTERN = r"^\s*\z"
+NUMBER_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
+SMALLINT_PATTERN = r"^ *0*([0-9]{1,5}) *\z"
 SMALLINT_MAX = 32767
 
 

@@ -39,14 +39,15 @@ def explode_members(df: DataFrame, columns: Mapping[str, str], keep: tuple[str,
 def distinct_members(df: DataFrame, columns: Mapping[str, str], with_spellings: bool = False) -> DataFrame:
     """Distinct members per dimension with their smallest spelling and row count.
 
-    The aggregation is partial-then-final, so only distinct members per
-    input partition cross the shuffle.
+    Rows are first counted per spelling, which hashes them; the minimum of a
+    text needs a sort, and that only sees the few distinct spellings.
     """
     aggs = [F.min("spelling").alias("spelling")]
     if with_spellings:
         aggs.append(F.array_sort(F.collect_set("spelling")).alias("spellings"))
-    aggs.append(F.count(F.lit(1)).alias("rows"))
-    return explode_members(df, columns).groupBy("dimension", "member_key").agg(*aggs)
+    aggs.append(F.sum("_rows").alias("rows"))
+    spelled = explode_members(df, columns).groupBy("dimension", "member_key", "spelling").agg(F.count(F.lit(1)).alias("_rows"))
+    return spelled.groupBy("dimension", "member_key").agg(*aggs)
 
 
 def published_member_keys(members: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.plans.load import HEADER, classified_feed
 from starloom.plans.model import MAX_REJECTS_PER_FILE, STAGED_FIELDS
 from starloom.sources.feed import accepted_rows, file_summary, rejected_lines
+from starloom.sources.store import LoadStore, shared_folder
 from starloom.sources.tables import read_table
 
 
@@ -20,9 +21,15 @@ def parse_feed_lines(spark: SparkSession, base: str) -> DataFrame:
     return accepted_rows(_lines(spark, base), STAGED_FIELDS).withColumn("line_no", F.col("line_no").cast("int"))
 
 
-def quarantine_feed_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Rejected feed lines with their reason, and whether their file is over the reject budget."""
-    return rejected_lines(_lines(spark, base), MAX_REJECTS_PER_FILE).withColumn("line_no", F.col("line_no").cast("int"))
+def quarantine_feed_lines(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Rejected feed lines with their reason, and whether their file is over the reject budget.
+
+    They are written to the ``rejects`` folder of the warehouse at ``root``
+    (else of a fresh shared folder) and read back.
+    """
+    rejects = rejected_lines(_lines(spark, base), MAX_REJECTS_PER_FILE).withColumn("line_no", F.col("line_no").cast("int"))
+    store = LoadStore(spark, root or shared_folder(spark, "quarantine"))
+    return spark.read.parquet(store.keep_rejects(rejects, "feed"))
 
 
 def feed_file_summary(spark: SparkSession, base: str) -> DataFrame:

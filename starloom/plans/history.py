@@ -58,12 +58,18 @@ def _compared_columns() -> list[Column]:
 
 
 def _per_employee(staged: DataFrame) -> DataFrame:
-    """Per snapshot and emp_id: row count and the compared values (meaningful when 1 row)."""
+    """Per snapshot and emp_id: row count and a 128-bit hash of the compared values (meaningful when 1 row).
+
+    Hash functions skip NULLs, so each value is hashed with a flag that says
+    whether it is one; a NULL that moves to a neighbouring column shows.
+    """
+    flagged = [x for c in _compared_columns() for x in (c.isNull(), c)]
     return (
-        staged.select("snapshot_date", parse_emp_id("emp_id").alias("emp_id"), F.struct(*_compared_columns()).alias("v"))
+        staged.select("snapshot_date", parse_emp_id("emp_id").alias("emp_id"),
+                      F.xxhash64(*flagged).alias("h1"), F.xxhash64(F.lit(1), *flagged).alias("h2"))
         .filter(F.col("emp_id").isNotNull())
         .groupBy("snapshot_date", "emp_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.any_value("v").alias("v"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max("h1").alias("h1"), F.max("h2").alias("h2"))
     )
 
 
@@ -73,15 +79,13 @@ def snapshot_change_counts(spark: SparkSession, base: str) -> DataFrame:
     pairs = _pairs_bounded(staged).filter(F.col("prev_date").isNotNull())
     per = _per_employee(staged)
     cur = per.join(pairs, "snapshot_date").select("snapshot_date", "prev_date", "emp_id",
-                                                  F.col("n").alias("n_cur"), F.col("v").alias("v_cur"))
+                                                  F.col("n").alias("n_cur"), F.struct("h1", "h2").alias("v_cur"))
     prev = per.join(pairs.withColumnRenamed("snapshot_date", "_next"),
                     per["snapshot_date"] == F.col("prev_date")).select(
         F.col("_next").alias("snapshot_date"), F.col("prev_date"), "emp_id",
-        F.col("n").alias("n_prev"), F.col("v").alias("v_prev"))
+        F.col("n").alias("n_prev"), F.struct("h1", "h2").alias("v_prev"))
     both = cur.join(prev, ["snapshot_date", "prev_date", "emp_id"], "full_outer")
-    differs = F.lit(False)
-    for c in COMPARED:
-        differs = differs | ~F.col(f"v_cur.{c}").eqNullSafe(F.col(f"v_prev.{c}"))
+    differs = F.col("v_cur") != F.col("v_prev")
     kind = (
         F.when((F.coalesce("n_cur", F.lit(0)) > 1) | (F.coalesce("n_prev", F.lit(0)) > 1), "conflicts")
         .when(F.col("n_prev").isNull(), "inserted")
@@ -177,7 +181,7 @@ def headcount_rows(staged: DataFrame) -> DataFrame:
         member_key("department_desc").alias("department_key"),
         parse_emp_id("emp_id").alias("emp_id"),
         status.alias("status"),
-    ).filter(F.col("emp_id").isNotNull())
+    )
 
 
 def headcount_by_month(rows: DataFrame) -> DataFrame:
@@ -185,10 +189,11 @@ def headcount_by_month(rows: DataFrame) -> DataFrame:
 
     Rows are made distinct on (snapshot, department, status, emp_id) first,
     so a department holding a large share of people is spread by emp_id.
+    Rows without a usable emp_id are nobody, but their department is listed.
     """
     distinct = rows.select("snapshot_date", "department_key", "status", "emp_id").distinct()
     return distinct.groupBy("snapshot_date", "department_key").agg(
-        *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in ("active", "leavers", "unknown")]
+        *[F.count(F.when(F.col("status") == s, F.col("emp_id"))).alias(s) for s in ("active", "leavers", "unknown")]
     ).select("snapshot_date", "department_key",
              *[F.col(s).cast("bigint").alias(s) for s in ("active", "leavers", "unknown")])
 
@@ -207,16 +212,17 @@ def monthly_hires_and_exits(spark: SparkSession, base: str) -> DataFrame:
         parse_emp_id("emp_id").alias("emp_id"),
         parse_dmy_date("hire_date").alias("hire"),
         parse_dmy_date("termination_date").alias("term"),
-    ).filter(F.col("emp_id").isNotNull()).join(pairs, "snapshot_date")
+    ).join(pairs, "snapshot_date")
 
     def window_of(c: str) -> Column:
         return (F.col(c) > F.col("prev_date")) & (F.col(c) <= F.col("snapshot_date"))
 
-    per = rows.groupBy("snapshot_date", "prev_date").agg(
-        F.count_distinct(F.when(window_of("hire"), F.col("emp_id"))).alias("hires"),
-        F.count_distinct(F.when(window_of("term"), F.col("emp_id"))).alias("exits"),
-        F.count_distinct(F.when(F.col("term") == F.lit(SENTINEL_DATE), F.col("emp_id"))).alias("headcount"),
+    # One row per person and snapshot first; rows without a usable emp_id are nobody, but keep their snapshot.
+    flags = {"hires": window_of("hire"), "exits": window_of("term"), "headcount": F.col("term") == F.lit(SENTINEL_DATE)}
+    people = rows.groupBy("snapshot_date", "prev_date", "emp_id").agg(
+        *[F.max(F.when(flag & F.col("emp_id").isNotNull(), 1).otherwise(0)).alias(name) for name, flag in flags.items()]
     )
+    per = people.groupBy("snapshot_date", "prev_date").agg(*[F.sum(name).alias(name) for name in flags])
     prev = per.select(F.col("snapshot_date").alias("prev_date"), F.col("headcount").alias("previous_headcount"))
     return per.filter(F.col("prev_date").isNotNull()).join(prev, "prev_date", "left").select(
         "snapshot_date",

@@ -239,6 +239,8 @@ def _check_and_publish(plan, store, state, snap, base_load_id, count_actions, lo
     rows = {r.kind: r for r in summary.collect()}
     bad = rows["violations"].n
     if bad:
+        if snap.rejects is not None:
+            store.keep_rejects(snap.rejects, snap.snapshot_date.isoformat())
         return LoadOutcome(snap.snapshot_date, snap.source, "failed", state, violations=bad)
     counts = {}
     if count_actions:

@@ -19,5 +19,5 @@ SELECT snapshot_date, department_key,
        count(DISTINCT CASE WHEN term = DATE '1900-01-01' THEN emp END) AS active,
        count(DISTINCT CASE WHEN term IS NOT NULL AND term <> DATE '1900-01-01' THEN emp END) AS leavers,
        count(DISTINCT CASE WHEN term IS NULL THEN emp END) AS unknown
-FROM r WHERE emp IS NOT NULL
+FROM r
 GROUP BY snapshot_date, department_key

@@ -13,7 +13,7 @@ WITH p AS (
          count(DISTINCT CASE WHEN hire > prev_date AND hire <= snapshot_date THEN emp END) AS hires,
          count(DISTINCT CASE WHEN term > prev_date AND term <= snapshot_date THEN emp END) AS exits,
          count(DISTINCT CASE WHEN term = DATE '1900-01-01' THEN emp END) AS headcount
-  FROM r WHERE emp IS NOT NULL GROUP BY snapshot_date
+  FROM r GROUP BY snapshot_date
 )
 SELECT a.snapshot_date, a.prev_date AS previous_date, a.hires, a.exits, a.headcount,
        coalesce(b.headcount, 0) AS previous_headcount,

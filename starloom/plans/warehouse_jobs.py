@@ -31,7 +31,7 @@ from starloom.plans.load import (
 from starloom.plans.model import BY_NAME, DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA
 from starloom.plans.staging import coerce_types, column_bounds, conversion_failures as failures_of, merge_cardinality
 from starloom.plans.staging import required_keys, typed
-from starloom.plans.state import WarehouseState, empty_state, published_state, state_from_load
+from starloom.plans.state import FACT_TABLE, MARKS_TABLE, MEMBERS_TABLE, WarehouseState, empty_state, published_state, state_from_load
 from starloom.sources.store import LOG_SCHEMA, LoadStore, shared_folder
 from starloom.sources.tables import read_table, snapshot_rows
 
@@ -205,8 +205,26 @@ def employee_fact_view(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame
 
 # -- dimension syncs -----------------------------------------------------------
 
-def _sync_output(spark, base, snapshot_date, name) -> DataFrame:
-    members = _plan(spark, base, snapshot_date).sync.dimension(name)
+def _sync_output(spark, base, snapshot_date, name, root: str | None = None) -> DataFrame:
+    """Sync one dimension, publish it with its high-water mark, and return what was written.
+
+    The load folder lies below a folder of the dimension's own, so a reader
+    of whole warehouses never finds it. A sync that runs out of keys writes
+    nothing and returns no rows.
+    """
+    plan = _plan(spark, base, snapshot_date)
+    store = LoadStore(spark, f"{root}/dimensions/{name}") if root else _store(spark, f"sync-{name}")
+    try:
+        failed = plan.sync.failures.filter((F.col("dimension") == name) & (F.col("reason") == "key_range"))
+        if failed.isEmpty():
+            marks = plan.sync.marks.filter(F.col("dimension") == name).withColumn("saved_at", F.localtimestamp())
+            tables = {MEMBERS_TABLE: plan.sync.dimension(name), MARKS_TABLE: marks}
+            info = store.publish(tables, plan.snap.snapshot_date, plan.snap.source)
+            members = store.read(info, MEMBERS_TABLE)
+        else:
+            members = plan.state.dimension(name).limit(0)
+    finally:
+        plan.release()
     if name == "position":
         return members.select("member_id", "member_desc", F.col("parent_id").alias("department_id"))
     if name == "shift":
@@ -217,54 +235,63 @@ def _sync_output(spark, base, snapshot_date, name) -> DataFrame:
     return members.select("member_id", "member_desc")
 
 
-def sync_department_dim(spark: SparkSession, base: str, snapshot_date="2021-01-01") -> DataFrame:
+def sync_department_dim(spark: SparkSession, base: str, snapshot_date="2021-01-01", root: str | None = None) -> DataFrame:
     """Department members after syncing with one staged snapshot."""
-    return _sync_output(spark, base, snapshot_date, "department")
+    return _sync_output(spark, base, snapshot_date, "department", root)
 
 
-def sync_position_dim(spark: SparkSession, base: str, snapshot_date="2021-01-01") -> DataFrame:
+def sync_position_dim(spark: SparkSession, base: str, snapshot_date="2021-01-01", root: str | None = None) -> DataFrame:
     """Position members (with their department) after syncing with one staged snapshot."""
-    return _sync_output(spark, base, snapshot_date, "position")
+    return _sync_output(spark, base, snapshot_date, "position", root)
 
 
-def sync_marital_status_dim(spark: SparkSession, base: str, snapshot_date="2021-01-01") -> DataFrame:
+def sync_marital_status_dim(spark: SparkSession, base: str, snapshot_date="2021-01-01", root: str | None = None) -> DataFrame:
     """Marital status members after syncing with one staged snapshot."""
-    return _sync_output(spark, base, snapshot_date, "marital_status")
+    return _sync_output(spark, base, snapshot_date, "marital_status", root)
 
 
-def sync_shift_dim(spark: SparkSession, base: str, snapshot_date="2021-01-01") -> DataFrame:
+def sync_shift_dim(spark: SparkSession, base: str, snapshot_date="2021-01-01", root: str | None = None) -> DataFrame:
     """Shift members (with start and end times) after syncing with one staged snapshot."""
-    return _sync_output(spark, base, snapshot_date, "shift")
+    return _sync_output(spark, base, snapshot_date, "shift", root)
 
 
-def sync_race_dim(spark: SparkSession, base: str, snapshot_date="2021-01-01") -> DataFrame:
+def sync_race_dim(spark: SparkSession, base: str, snapshot_date="2021-01-01", root: str | None = None) -> DataFrame:
     """Race members after syncing with one staged snapshot."""
-    return _sync_output(spark, base, snapshot_date, "race")
+    return _sync_output(spark, base, snapshot_date, "race", root)
 
 
-def sync_situation_dim(spark: SparkSession, base: str, snapshot_date="2021-01-01") -> DataFrame:
+def sync_situation_dim(spark: SparkSession, base: str, snapshot_date="2021-01-01", root: str | None = None) -> DataFrame:
     """Situation members, keyed on the file's situation id, after syncing with one snapshot."""
-    return _sync_output(spark, base, snapshot_date, "situation")
+    return _sync_output(spark, base, snapshot_date, "situation", root)
 
 
-def sync_citizenship_dim(spark: SparkSession, base: str, snapshot_date="2021-01-01") -> DataFrame:
+def sync_citizenship_dim(spark: SparkSession, base: str, snapshot_date="2021-01-01", root: str | None = None) -> DataFrame:
     """Citizenship members after syncing with one staged snapshot."""
-    return _sync_output(spark, base, snapshot_date, "citizenship")
+    return _sync_output(spark, base, snapshot_date, "citizenship", root)
 
 
-def sync_contract_type_dim(spark: SparkSession, base: str, snapshot_date="2021-01-01") -> DataFrame:
+def sync_contract_type_dim(spark: SparkSession, base: str, snapshot_date="2021-01-01", root: str | None = None) -> DataFrame:
     """Contract type members after syncing with one staged snapshot."""
-    return _sync_output(spark, base, snapshot_date, "contract_type")
+    return _sync_output(spark, base, snapshot_date, "contract_type", root)
 
 
 # -- fact merges ---------------------------------------------------------------
 
-def merge_fact_employee(spark: SparkSession, base: str, snapshot_date="2021-01-01") -> DataFrame:
-    """The published fact synced with one staged snapshot (or unchanged if it fails its checks)."""
+def merge_fact_employee(spark: SparkSession, base: str, snapshot_date="2021-01-01", root: str | None = None) -> DataFrame:
+    """The published fact synced with one staged snapshot (or unchanged if it fails its checks).
+
+    The merged fact is written to a load folder of its own kind, below
+    ``root``/fact when given, and read back. A failed merge writes nothing.
+    """
     plan = _plan(spark, base, snapshot_date)
-    if plan.violations().limit(1).count() > 0:
-        return plan.state.fact
-    return merge_fact(plan.state.fact, plan.fact_source)
+    store = LoadStore(spark, f"{root}/fact") if root else _store(spark, "merge-fact")
+    try:
+        if not plan.violations().isEmpty():
+            return plan.state.fact
+        merged = merge_fact(plan.state.fact, plan.fact_source)
+        return store.read(store.publish({FACT_TABLE: merged}, plan.snap.snapshot_date, plan.snap.source), FACT_TABLE)
+    finally:
+        plan.release()
 
 
 def merge_insert_new_employees(spark: SparkSession, base: str, snapshot_date="2021-01-01") -> DataFrame:

@@ -19,13 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.operators.sizing import bounded_broadcast
+
 CR = "\r"
 BOM = "\ufeff"
 
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def classify_lines(lines: DataFrame, field_count: int, max_width: int, sep: str = "\t") -> DataFrame:
@@ -76,15 +78,17 @@ def accepted_rows(
 def rejected_lines(classified: DataFrame, max_rejects: int) -> DataFrame:
     """Rejected lines with their reason and whether their file is over budget.
 
-    Rejects are counted per file by a partial aggregate and joined back, so
-    a file that is mostly garbage never lands in one task.
+    Only the names of files over budget are joined back. They are broadcast
+    after a size check, so the rejects of a file that is mostly garbage stay
+    in the tasks that read them.
     """
     rejects = classified.filter(F.col("kind") == "reject")
-    per_file = rejects.groupBy("source_file").agg((F.count(F.lit(1)) > max_rejects).alias("file_failed"))
-    return rejects.join(per_file, "source_file").select(
+    over = rejects.groupBy("source_file").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > max_rejects)
+    over = over.select("source_file", F.lit(True).alias("_over"))
+    return rejects.join(bounded_broadcast(over), "source_file", "left").select(
         "source_file", "snapshot_date", "line_no", "line", "reason",
         F.col("field_count").cast("int").alias("field_count"),
-        "file_failed",
+        F.coalesce("_over", F.lit(False)).alias("file_failed"),
     )
 
 
@@ -112,7 +116,8 @@ def read_delimited(
 ) -> DataFrame:
     """Read delimited text files by position into all-text columns.
 
-    The header line is skipped, quotes are ordinary characters, empty fields
+    Lines end with a line feed and lose one carriage return before it; a
+    carriage return elsewhere is part of its field. The header line is skipped, quotes are ordinary characters, empty fields
     become NULL and lines with a wrong field count land in ``_corrupt_record``
     with their raw text (``PERMISSIVE`` mode). The schema is fixed, never
     inferred. The frame is selected whole so that the corrupt-record column is
@@ -122,9 +127,12 @@ def read_delimited(
         [T.StructField(n, T.StringType()) for n in field_names]
         + [T.StructField("_corrupt_record", T.StringType())]
     )
+    last = field_names[-1]
+    text = strip_cr(F.col(last))
     return (
         spark.read.schema(schema)
         .option("sep", sep)
+        .option("lineSep", "\n")
         .option("header", True)
         .option("quote", "")
         .option("escape", "")
@@ -136,4 +144,7 @@ def read_delimited(
         .option("nullValue", "")
         .csv(path)
         .withColumn("source_file", F.col("_metadata.file_path"))
+        .withColumn("_corrupt_record", strip_cr(F.col("_corrupt_record")))
+        .filter(F.col("_corrupt_record").isNull() | (F.col("_corrupt_record") != ""))
+        .withColumn(last, F.when(text != "", text))
     )

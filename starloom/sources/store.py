@@ -21,7 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
+
+from starloom.sources.tables import read_if_present
 
 MARKER = "_marker"
 MARKER_SCHEMA = T.StructType([
@@ -74,10 +75,9 @@ class LoadStore:
 
     # -- reading -----------------------------------------------------------
     def markers(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(MARKER_SCHEMA).json(f"{self.root}/load-*/{MARKER}")
-        except AnalysisException:
-            return self.spark.createDataFrame([], MARKER_SCHEMA)
+        return read_if_present(
+            lambda: self.spark.read.schema(MARKER_SCHEMA).json(f"{self.root}/load-*/{MARKER}"), MARKER_SCHEMA
+        )
 
     def latest(self) -> LoadInfo | None:
         """The published load with the highest id, or None before the first."""
@@ -136,12 +136,15 @@ class LoadStore:
         marker.coalesce(1).write.mode("errorifexists").json(f"{folder}/{MARKER}")
         return LoadInfo(load_id, folder, snapshot_date, source, base_load_id)
 
+    def keep_rejects(self, rejects: DataFrame, name: str) -> str:
+        """Write the rejected lines of a load that publishes nothing; return their folder."""
+        folder = f"{self.root}/rejects/{name}-{uuid.uuid4().hex[:8]}"
+        rejects.write.mode("errorifexists").parquet(folder)
+        return folder
+
     # -- load log ----------------------------------------------------------
     def log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/load_log")
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return read_if_present(lambda: self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/load_log"), LOG_SCHEMA)
 
     def append_log(self, entries: list[tuple]) -> None:
         """Append log rows (LOG_SCHEMA order); each append adds files, never rewrites."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,16 @@ def snapshot_rows(staged: DataFrame, snapshot_date: dt.date | str) -> DataFrame:
     return staged.filter(F.col("snapshot_date") == F.lit(as_date(snapshot_date)))
 
 
+def read_if_present(read: Callable[[], DataFrame], schema: StructType) -> DataFrame:
+    """What ``read`` returns, or an empty frame while its path does not exist; any other error is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return SparkSession.getActiveSession().createDataFrame([], schema)
+
+
 def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Scan a table with a fixed schema; a table not created yet reads as empty."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return read_if_present(lambda: spark.read.schema(schema).parquet(path), schema)

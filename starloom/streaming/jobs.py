@@ -20,11 +20,15 @@ from starloom.plans.load import classified_feed, feed_input, run_load
 from starloom.plans.model import MAX_REJECTS_PER_FILE
 from starloom.plans.state import published_state, state_from_load
 from starloom.sources.store import LoadStore, shared_folder
-from starloom.sources.tables import read_table, table_path
+from starloom.sources.tables import read_if_present, read_table, table_path
 from starloom.streaming.partials import file_stream, read_partials, run_stream, write_partial
 
 AS_OF = dt.date(2022, 11, 18)
 
+SNAPSHOT_LOADS = T.StructType([
+    T.StructField("snapshot_date", T.DateType()),
+    T.StructField("lines", T.LongType()),
+])
 FILE_COUNTS = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("snapshot_date", T.DateType()),
@@ -33,7 +37,7 @@ FILE_COUNTS = T.StructType([
 ])
 LINE_COUNTS = T.StructType([
     T.StructField("source_file", T.StringType()),
-    T.StructField("text", T.StringType()),
+    T.StructField("text_hash", T.BinaryType()),
     T.StructField("data_lines", T.LongType()),
     T.StructField("first_line", T.IntegerType()),
     T.StructField("first_kind", T.StringType()),
@@ -64,7 +68,7 @@ def file_quality(spark: SparkSession, partial_root: str) -> DataFrame:
         F.sum("data_lines").alias("data_lines"),
         F.sum("rejected_lines").alias("rejected_lines"),
     )
-    per_text = read_partials(spark, f"{partial_root}/lines", LINE_COUNTS).groupBy("source_file", "text").agg(
+    per_text = read_partials(spark, f"{partial_root}/lines", LINE_COUNTS).groupBy("source_file", "text_hash").agg(
         F.sum("data_lines").alias("n"),
         F.min_by("first_kind", "first_line").alias("first_kind"),
     )
@@ -96,11 +100,12 @@ def stream_file_quality(spark: SparkSession, base: str, root: str | None = None)
             F.count(F.when(F.col("kind") == "data", 1)).alias("data_lines"),
             F.count(F.when(F.col("kind") == "reject", 1)).alias("rejected_lines"),
         )
-        texts = lines.groupBy("source_file", "text").agg(
+        # The first occurrence may be a header or reject of an earlier batch, so every kind is kept, as a hash.
+        texts = lines.groupBy("source_file", F.unhex(F.md5("text")).alias("text_hash")).agg(
             F.count(F.when(F.col("kind") == "data", 1)).alias("data_lines"),
             F.min("line_no").cast("int").alias("first_line"),
             F.min_by("kind", "line_no").alias("first_kind"),
-        ).filter(F.col("data_lines") > 0)
+        )
         write_partial(files, f"{root}/files", batch_id)
         write_partial(texts, f"{root}/lines", batch_id)
         lines.unpersist()
@@ -130,17 +135,39 @@ def stream_staged_headcount(spark: SparkSession, base: str, root: str | None = N
     return headcount_by_month(read_partials(spark, f"{root}/rows", HEADCOUNT_ROWS))
 
 
+def complete_snapshots(spark: SparkSession, base: str, staged: DataFrame) -> list[tuple[dt.date, int]]:
+    """Snapshots with a line count, in order of arrival, whose announced files have all their lines.
+
+    A snapshot that nobody announced counts as complete, since nothing says what it lacks.
+    """
+    files = staged.groupBy("snapshot_date", "source_file").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("line_no").alias("places"), F.min("received_at").alias("arrived")
+    )
+    announced = "source_file string, snapshot_date date, line_count long"
+    manifest = read_if_present(
+        lambda: read_table(spark, base, "hr_feed_manifest").select("source_file", "snapshot_date", "line_count"),
+        T.StructType.fromDDL(announced),
+    )
+    both = files.join(manifest, ["snapshot_date", "source_file"], "full_outer")
+    short = F.col("line_count").isNotNull() & (F.coalesce("places", F.lit(0)) < F.col("line_count"))
+    whole = both.groupBy("snapshot_date").agg(
+        F.sum("lines").alias("lines"), F.min("arrived").alias("arrived"), F.bool_or(short).alias("short")
+    ).filter("not short and lines > 0")
+    return [(r["snapshot_date"], r["lines"]) for r in whole.orderBy("arrived", "snapshot_date").collect()]
+
+
 # -- feed loads ----------------------------------------------------------------------
 
 def stream_feed_loads(spark: SparkSession, base: str, as_of=AS_OF, root: str | None = None) -> DataFrame:
     """Keep the warehouse loaded with the newest complete feed snapshot as files arrive.
 
-    Each batch stages its lines (as partials) and, for each snapshot date in
-    it in order of arrival, loads that snapshot from all lines staged for it
-    so far: on top of the last load when the date is newer, or again on top
-    of the state that load started from when more lines of the current
-    snapshot arrive. Older snapshots are ignored. Published loads are the
-    progress record, so a restarted stream continues from them.
+    Batches only stage lines. Once everything available is staged, each
+    snapshot whose announced files are all there is loaded once, in order of
+    arrival, from its distinct lines: on top of the last load when its date
+    is newer, or again on top of the state that load started from when lines
+    were added to it since. Older snapshots are ignored. Loads and the number
+    of lines they took are the progress record, so a restarted stream, or a
+    file delivered twice, loads nothing again.
     """
     root = root or shared_folder(spark, "feed-stream")
     store = LoadStore(spark, f"{root}/warehouse")
@@ -148,34 +175,23 @@ def stream_feed_loads(spark: SparkSession, base: str, as_of=AS_OF, root: str | N
     initial_date = log.filter(F.col("status") == "published").agg(F.max("snapshot_date")).collect()[0][0]
     schema = _schema_of(spark, base, "hr_feed_lines")
 
-    def current():
-        latest = store.latest()
-        if latest is None:
-            return None, initial_date
-        return latest, latest.snapshot_date
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_partial(batch, f"{root}/lines", batch_id)
-        arrivals = batch.groupBy("snapshot_date").agg(F.min("received_at").alias("first_arrival"))
-        dates = [r[0] for r in arrivals.orderBy("first_arrival", "snapshot_date").collect()]
-        # Only the snapshots this batch touches are reloaded; the filter reaches the Parquet scan.
-        staged = read_partials(spark, f"{root}/lines", schema).filter(F.col("snapshot_date").isin(dates))
-        for d in dates:
-            latest, last_date = current()
-            if last_date is not None and d < last_date:
-                continue
-            if last_date is not None and d == last_date:
-                if latest is None:
-                    continue
-                base_info = store.get(latest.base_load_id) if latest.base_load_id else None
-            else:
-                base_info = latest
-            state = state_from_load(store, base_info) if base_info else published_state(spark, base)
-            run_load(spark, store, state, feed_input(staged, d),
-                     base_load_id=base_info.load_id if base_info else None)
-
     stream = file_stream(spark, table_path(base, "hr_feed_lines"), schema)
-    run_stream(stream, handle, f"{root}/_checkpoint")
+    run_stream(stream, lambda batch, batch_id: write_partial(batch, f"{root}/lines", batch_id), f"{root}/_checkpoint")
+
+    staged = read_partials(spark, f"{root}/lines", schema).dropDuplicates(["line_id"])
+    loaded = read_if_present(lambda: spark.read.schema(SNAPSHOT_LOADS).parquet(f"{root}/loaded"), SNAPSHOT_LOADS)
+    taken = {r["snapshot_date"]: r["lines"] for r in loaded.groupBy("snapshot_date").agg(F.max("lines").alias("lines")).collect()}
+    for d, lines in complete_snapshots(spark, base, staged):
+        latest = store.latest()
+        last_date = latest.snapshot_date if latest else initial_date
+        if taken.get(d) == lines or (last_date is not None and (d < last_date or (d == last_date and latest is None))):
+            continue
+        base_info = latest
+        if latest and d == last_date:
+            base_info = store.get(latest.base_load_id) if latest.base_load_id else None
+        state = state_from_load(store, base_info) if base_info else published_state(spark, base)
+        run_load(spark, store, state, feed_input(staged, d), base_load_id=base_info.load_id if base_info else None)
+        spark.createDataFrame([(d, lines)], SNAPSHOT_LOADS).coalesce(1).write.mode("append").parquet(f"{root}/loaded")
     latest = store.latest()
     fact = state_from_load(store, latest).fact if latest else published_state(spark, base).fact
     return fact_view(fact, as_of)

@@ -2,8 +2,8 @@
 
 Each micro-batch writes what it adds to ``<root>/batch=<id>/token=<uuid>/``.
 A batch replayed after a failure writes a second token; readers keep one
-token per batch id, so every batch counts once. Readers only see committed
-writes (a stopped write leaves files under ``_temporary`` only). Progress
+token per batch id, so every batch counts once. A token is listed in
+``<root>-done`` once its write has finished, and readers only take listed ones. Progress
 through the source is kept by Spark in the query's checkpoint folder, so a
 restarted query resumes after the last committed batch.
 """
@@ -15,23 +15,27 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
+
+from starloom.operators.sizing import bounded_broadcast
+from starloom.sources.tables import read_if_present
+
+DONE = "batch long, token string"
 
 
 def write_partial(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one batch's partial result under its batch id and a fresh token."""
-    df.write.mode("errorifexists").parquet(f"{root}/batch={batch_id}/token={uuid.uuid4().hex}")
+    token = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{root}/batch={batch_id}/token={token}")
+    df.sparkSession.createDataFrame([(batch_id, token)], DONE).coalesce(1).write.mode("append").parquet(f"{root}-done")
 
 
 def read_partials(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Committed partials, one token per batch id; empty before the first batch."""
-    try:
-        tagged = StructType(list(schema.fields)).add("batch", "long").add("token", "string")
-        parts = spark.read.schema(tagged).parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    chosen = parts.groupBy("batch").agg(F.min("token").alias("token"))
-    return parts.join(F.broadcast(chosen), ["batch", "token"], "left_semi").drop("batch", "token")
+    """Finished partials, one token per batch id; empty before the first batch."""
+    tagged = StructType(list(schema.fields)).add("batch", "long").add("token", "string")
+    parts = read_if_present(lambda: spark.read.schema(tagged).parquet(root), tagged)
+    done = read_if_present(lambda: spark.read.schema(DONE).parquet(f"{root}-done"), StructType(tagged.fields[-2:]))
+    chosen = done.groupBy("batch").agg(F.min("token").alias("token"))
+    return parts.join(bounded_broadcast(chosen), ["batch", "token"], "left_semi").drop("batch", "token")
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
