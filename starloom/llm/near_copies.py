@@ -30,6 +30,8 @@ _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, BANDS * PER_BAND, dtype
 FIRST_CHUNK, CHUNK = 256, 1024
 #: Texts of the wanted similarity share fewer of their 40 smallest hashes about once in 10,000 pairs.
 LIKELY = 0.55
+#: From this share on, a typical member is near enough to need no second partner.
+CLEARLY = 0.85
 #: Members that one task takes at a time, apart from the last group's.
 UNIT = 5000
 #: Bins of the finer sketch, and the share of equal bins that such texts miss about as rarely.
@@ -133,14 +135,20 @@ def _pairs(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}, dtype="int64").drop_duplicates()
 
 
-def _first_links(nodes: np.ndarray, minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each member with the most typical one; if that is not clearly alike, also with the one most like itself."""
+def _first_links(minima: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each member with the most typical one; if that is not clearly alike, also with the one most like itself.
+
+    Gives members, partners, how alike the two are, and how typical the partner is.
+    """
     same = _agreement(minima, minima)
     np.fill_diagonal(same, 0)
-    rows, centre, nearest = np.arange(len(nodes)), same.sum(axis=1).argmax(), same.argmax(axis=1)
+    total = same.sum(axis=1)
+    rows, centre, nearest = np.arange(len(minima)), total.argmax(), same.argmax(axis=1)
     typical = same[:, centre] >= LIKELY
-    closer = (same[:, centre] < 0.85) & (same[rows, nearest] >= LIKELY)
-    return np.concatenate([rows[typical], rows[closer]]), np.concatenate([np.full(typical.sum(), centre), nearest[closer]])
+    closer = (same[:, centre] < CLEARLY) & (same[rows, nearest] >= LIKELY)
+    members = np.concatenate([rows[typical], rows[closer]])
+    partners = np.concatenate([np.full(typical.sum(), centre), nearest[closer]])
+    return members, partners, same[members, partners], total[partners]
 
 
 def _groups(table: pd.DataFrame, keys: list[str]) -> dict[tuple, np.ndarray]:
@@ -150,8 +158,9 @@ def _groups(table: pd.DataFrame, keys: list[str]) -> dict[tuple, np.ndarray]:
 
 def _link_members(unit: pd.DataFrame) -> pd.DataFrame:
     nodes, minima = unit["node"].to_numpy(), _rows(unit["minima"], np.uint16)
-    found = [(own[a], own[b]) for own in _groups(unit, ["band", "chunk"]).values() for a, b in [_first_links(nodes[own], minima[own])]]
-    return _pairs(nodes[np.concatenate([a for a, _ in found])], nodes[np.concatenate([b for _, b in found])])
+    found = [(own[a], own[b], alike, typical) for own in _groups(unit, ["band", "chunk"]).values() for a, b, alike, typical in [_first_links(minima[own])]]
+    a, b, alike, typical = (np.concatenate(part) for part in zip(*found, strict=True))
+    return pd.DataFrame({"node": nodes[a], "partner": nodes[b], "alike": alike, "typical": typical})
 
 
 def _link_strays(strays: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
@@ -170,6 +179,19 @@ def _link_strays(strays: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
     return _pairs(strays["node"].to_numpy()[np.concatenate(a)], members["node"].to_numpy()[np.concatenate(b)])
 
 
+def _few_partners(found: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of each node with its most typical partner, and with its nearest one if that is not clearly alike.
+
+    A class found in many bands needs one tree of links, not one for each
+    band. The other pairs count where such trees stay apart.
+    """
+    most = F.max_by(F.struct("partner", "alike"), F.struct(F.col("alike") >= CLEARLY, "typical", "partner"))
+    kept = found.groupBy("node").agg(most.alias("hub"), F.max_by("partner", F.struct("alike", "partner")).alias("nearest"))
+    partners = F.when(F.col("hub.alike") >= CLEARLY, F.array("hub.partner")).otherwise(F.array("hub.partner", "nearest"))
+    pairs = kept.select("node", F.explode(partners).alias("partner"))
+    return pairs.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")).distinct()
+
+
 def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose texts (``node``, ``text``) are alike."""
 
@@ -196,6 +218,21 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` (``node``, ``class``) after joining those that ``links`` connect; only whole classes take part, not their nodes."""
+    ends = between_classes(links, classes)
+    joined = connected(ends.select(F.least("class_a", "class_b").alias("a"), F.greatest("class_a", "class_b").alias("b")).distinct())
+    names = joined.select(F.col("node").alias("class"), F.col("class").alias("name"))
+    return checkpointed(classes.join(names, "class", "left").select("node", F.coalesce("name", "class").alias("class")))
+
+
+def between_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs whose ends are of different classes, with ``class_a`` and ``class_b``."""
+    for end in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("node").alias(end), F.col("class").alias(f"class_{end}")), end)
+    return pairs.filter("class_a != class_b")
+
+
 def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``class_id`` (smallest id of the class), ``text_hash`` and ``class_hash`` (both null for a null text) for each document.
 
@@ -223,12 +260,16 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
     units = members.count() // UNIT + 1
     unit = lambda *keys: F.pmod(F.xxhash64(*keys), F.lit(units)).alias("unit")
     first = members.select("band", chunk, "node", "minima").withColumn("unit", unit("band", "chunk"))
-    first = first.groupBy("unit").applyInPandas(_link_members, "a long, b long").distinct()
+    first = first.groupBy("unit").applyInPandas(_link_members, "node long, partner long, alike float, typical float")
     first = checkpointed(first)
-    links = checkpointed(verified(first, texts, least))
-    classes = connected(links)
-
-    own = members.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    few = checkpointed(_few_partners(first))
+    classes = wanted.join(connected(verified(few, texts, least)), "node", "left")
+    classes = checkpointed(classes.select("node", F.coalesce("class", "node").alias("class")))
+    all_first = first.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")).distinct()
+    apart = between_classes(all_first.join(few, ["a", "b"], "left_anti"), classes).select("a", "b")
+    classes = merged(classes, verified(checkpointed(apart), texts, least))
+
+    own = members.join(classes, "node")
     per_class = own.groupBy("band", "class").agg(F.count("*").alias("k"))
     mixed = per_class.groupBy("band").agg(F.max_by("class", F.struct("k", "class")).alias("main"), F.max("k").alias("most"), F.sum("k").alias("all")).filter("most < `all`")
     own = own.join(mixed, "band").join(seen.select("node", "bins"), "node")
@@ -239,8 +280,8 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
     strays = own.filter("class != main").select("band", "node", "bins", "class", place("strays").alias("i"), every("n").alias("j"))
     others = own.select("band", "node", "bins", "class", place("n").alias("j"), every("strays").alias("i"))
     more = strays.groupBy(unit("band", "i", "j")).cogroup(others.groupBy(unit("band", "i", "j"))).applyInPandas(_link_strays, "a long, b long").distinct()
-    more = checkpointed(more.join(first, ["a", "b"], "left_anti"))
-    classes = connected(links.union(verified(more, texts, least)))
+    more = checkpointed(more.join(all_first, ["a", "b"], "left_anti"))
+    classes = merged(classes, verified(more, texts, least))
 
     ids = rows.groupBy("node").agg(F.min(id_col).alias("least_id")).filter("node is not null")
     labelled = ids.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
