@@ -164,19 +164,25 @@ def _link_members(unit: pd.DataFrame) -> pd.DataFrame:
 
 
 def _link_strays(strays: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-    """All likely pairs of a stray and a member of another class in the same band."""
+    """All likely pairs of a stray and a member of another class in the same band, each in the first band that both share."""
     if strays.empty or members.empty:
         return _pairs(np.zeros(0), np.zeros(0))
     left, right = _rows(strays["bins"], np.uint8), _rows(members["bins"], np.uint8)
+    left_keys, right_keys = _rows(strays["keys"], np.int64), _rows(members["keys"], np.int64)
     kind, other = strays["class"].to_numpy(), members["class"].to_numpy()
+    left_node, right_node, is_stray = strays["node"].to_numpy(), members["node"].to_numpy(), members["stray"].to_numpy()
     held, a, b = _groups(members, ["band", "i", "j"]), [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
     for key, own in _groups(strays, ["band", "i", "j"]).items():
         met = held.get(key, a[0])
         if len(met):
             x, y = np.nonzero((kind[own][:, None] != other[met][None, :]) & (_similarity(left[own], right[met]) >= NEARLY))
-            a.append(own[x])
-            b.append(met[y])
-    return _pairs(strays["node"].to_numpy()[np.concatenate(a)], members["node"].to_numpy()[np.concatenate(b)])
+            x, y = own[x], met[y]
+            shared = left_keys[x] == right_keys[y]
+            new = left_keys[x, shared.argmax(axis=1)] == key[0]
+            new &= ~is_stray[y] | (left_node[x] < right_node[y])  # two strays meet twice
+            a.append(x[new])
+            b.append(y[new])
+    return _pairs(left_node[np.concatenate(a)], right_node[np.concatenate(b)])
 
 
 def _few_partners(found: DataFrame) -> DataFrame:
@@ -243,10 +249,10 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
     """
     rows = docs.select(F.col(id_col), F.col(text_col).alias("text")).withColumn("node", F.when(F.col("text").isNotNull(), F.xxhash64("text")))
 
-    @F.pandas_udf("struct<bands:array<long>,minima:binary,bins:binary>")
+    @F.pandas_udf("struct<bands:array<long>,keys:binary,minima:binary,bins:binary>")
     def sketches(texts: pd.Series) -> pd.DataFrame:
         found = [sketch(t) for t in texts]
-        return pd.DataFrame({"bands": [f[0] for f in found], "minima": [f[1].tobytes() for f in found], "bins": [f[2].tobytes() for f in found]})
+        return pd.DataFrame({"bands": [f[0] for f in found], "keys": [f[0].tobytes() for f in found], "minima": [f[1].tobytes() for f in found], "bins": [f[2].tobytes() for f in found]})
 
     known = rows.filter("text is not null")
     seen = checkpointed(known.select("node", sketches("text").alias("s")).groupBy("node").agg(F.first("s").alias("s")).select("node", "s.*"))
@@ -272,13 +278,13 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
     own = members.join(classes, "node")
     per_class = own.groupBy("band", "class").agg(F.count("*").alias("k"))
     mixed = per_class.groupBy("band").agg(F.max_by("class", F.struct("k", "class")).alias("main"), F.max("k").alias("most"), F.sum("k").alias("all")).filter("most < `all`")
-    own = own.join(mixed, "band").join(seen.select("node", "bins"), "node")
-    own = checkpointed(own.select("band", "node", "bins", "class", "main", (F.col("all") - F.col("most")).alias("strays"), "n"))
+    own = own.join(mixed, "band").join(seen.select("node", "bins", "keys"), "node")
+    own = checkpointed(own.select("band", "node", "bins", "keys", "class", "main", (F.col("all") - F.col("most")).alias("strays"), "n"))
     parts = lambda total: F.ceil(F.col(total) / CHUNK)
     every = lambda total: F.explode(F.sequence(F.lit(0).cast("long"), parts(total) - 1))
     place = lambda total: F.pmod(F.xxhash64("node"), parts(total))
-    strays = own.filter("class != main").select("band", "node", "bins", "class", place("strays").alias("i"), every("n").alias("j"))
-    others = own.select("band", "node", "bins", "class", place("n").alias("j"), every("strays").alias("i"))
+    strays = own.filter("class != main").select("band", "node", "bins", "keys", "class", place("strays").alias("i"), every("n").alias("j"))
+    others = own.select("band", "node", "bins", "keys", "class", (F.col("class") != F.col("main")).alias("stray"), place("n").alias("j"), every("strays").alias("i"))
     more = strays.groupBy(unit("band", "i", "j")).cogroup(others.groupBy(unit("band", "i", "j"))).applyInPandas(_link_strays, "a long, b long").distinct()
     more = checkpointed(more.join(all_first, ["a", "b"], "left_anti"))
     classes = merged(classes, verified(more, texts, least))
