@@ -30,8 +30,6 @@ _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, BANDS * PER_BAND, dtype
 FIRST_CHUNK, CHUNK = 256, 1024
 #: Texts of the wanted similarity share fewer of their 40 smallest hashes about once in 10,000 pairs.
 LIKELY = 0.55
-#: From this share on, a typical member is near enough to need no second partner.
-CLEARLY = 0.85
 #: Members that one task takes at a time, apart from the last group's.
 UNIT = 5000
 #: Bins of the finer sketch, and the share of equal bins that such texts miss about as rarely.
@@ -135,20 +133,14 @@ def _pairs(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}, dtype="int64").drop_duplicates()
 
 
-def _first_links(minima: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each member with the most typical one; if that is not clearly alike, also with the one most like itself.
-
-    Gives members, partners, how alike the two are, and how typical the partner is.
-    """
+def _first_links(nodes: np.ndarray, minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each member with the most typical one; if that is not clearly alike, also with the one most like itself."""
     same = _agreement(minima, minima)
     np.fill_diagonal(same, 0)
-    total = same.sum(axis=1)
-    rows, centre, nearest = np.arange(len(minima)), total.argmax(), same.argmax(axis=1)
+    rows, centre, nearest = np.arange(len(nodes)), same.sum(axis=1).argmax(), same.argmax(axis=1)
     typical = same[:, centre] >= LIKELY
-    closer = (same[:, centre] < CLEARLY) & (same[rows, nearest] >= LIKELY)
-    members = np.concatenate([rows[typical], rows[closer]])
-    partners = np.concatenate([np.full(typical.sum(), centre), nearest[closer]])
-    return members, partners, same[members, partners], total[partners]
+    closer = (same[:, centre] < 0.85) & (same[rows, nearest] >= LIKELY)
+    return np.concatenate([rows[typical], rows[closer]]), np.concatenate([np.full(typical.sum(), centre), nearest[closer]])
 
 
 def _groups(table: pd.DataFrame, keys: list[str]) -> dict[tuple, np.ndarray]:
@@ -158,9 +150,8 @@ def _groups(table: pd.DataFrame, keys: list[str]) -> dict[tuple, np.ndarray]:
 
 def _link_members(unit: pd.DataFrame) -> pd.DataFrame:
     nodes, minima = unit["node"].to_numpy(), _rows(unit["minima"], np.uint16)
-    found = [(own[a], own[b], alike, typical) for own in _groups(unit, ["band", "chunk"]).values() for a, b, alike, typical in [_first_links(minima[own])]]
-    a, b, alike, typical = (np.concatenate(part) for part in zip(*found, strict=True))
-    return pd.DataFrame({"node": nodes[a], "partner": nodes[b], "alike": alike, "typical": typical})
+    found = [(own[a], own[b]) for own in _groups(unit, ["band", "chunk"]).values() for a, b in [_first_links(nodes[own], minima[own])]]
+    return _pairs(nodes[np.concatenate([a for a, _ in found])], nodes[np.concatenate([b for _, b in found])])
 
 
 def _link_strays(strays: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
@@ -168,7 +159,7 @@ def _link_strays(strays: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
     if strays.empty or members.empty:
         return _pairs(np.zeros(0), np.zeros(0))
     left, right = _rows(strays["bins"], np.uint8), _rows(members["bins"], np.uint8)
-    left_keys, right_keys = _rows(strays["keys"], np.int64), _rows(members["keys"], np.int64)
+    left_keys, right_keys = np.stack(strays["keys"]), np.stack(members["keys"])
     kind, other = strays["class"].to_numpy(), members["class"].to_numpy()
     left_node, right_node, is_stray = strays["node"].to_numpy(), members["node"].to_numpy(), members["stray"].to_numpy()
     held, a, b = _groups(members, ["band", "i", "j"]), [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
@@ -178,26 +169,13 @@ def _link_strays(strays: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
             x, y = np.nonzero((kind[own][:, None] != other[met][None, :]) & (_similarity(left[own], right[met]) >= NEARLY))
             x, y = own[x], met[y]
             shared = left_keys[x] == right_keys[y]
-            new = left_keys[x, shared.argmax(axis=1)] == key[0]
+            new = left_keys[x, shared.argmax(axis=1)] == key[0] >> 33
             new &= ~is_stray[y] | (left_node[x] < right_node[y])  # two strays meet twice
             a.append(x[new])
             b.append(y[new])
     return _pairs(left_node[np.concatenate(a)], right_node[np.concatenate(b)])
 
 
-def _few_partners(found: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of each node with its most typical partner, and with its nearest one if that is not clearly alike.
-
-    A class found in many bands needs one tree of links, not one for each
-    band. The other pairs count where such trees stay apart.
-    """
-    most = F.max_by(F.struct("partner", "alike"), F.struct(F.col("alike") >= CLEARLY, "typical", "partner"))
-    kept = found.groupBy("node").agg(most.alias("hub"), F.max_by("partner", F.struct("alike", "partner")).alias("nearest"))
-    partners = F.when(F.col("hub.alike") >= CLEARLY, F.array("hub.partner")).otherwise(F.array("hub.partner", "nearest"))
-    pairs = kept.select("node", F.explode(partners).alias("partner"))
-    return pairs.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")).distinct()
-
-
 def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose texts (``node``, ``text``) are alike."""
 
@@ -249,10 +227,10 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
     """
     rows = docs.select(F.col(id_col), F.col(text_col).alias("text")).withColumn("node", F.when(F.col("text").isNotNull(), F.xxhash64("text")))
 
-    @F.pandas_udf("struct<bands:array<long>,keys:binary,minima:binary,bins:binary>")
+    @F.pandas_udf("struct<bands:array<long>,minima:binary,bins:binary>")
     def sketches(texts: pd.Series) -> pd.DataFrame:
         found = [sketch(t) for t in texts]
-        return pd.DataFrame({"bands": [f[0] for f in found], "keys": [f[0].tobytes() for f in found], "minima": [f[1].tobytes() for f in found], "bins": [f[2].tobytes() for f in found]})
+        return pd.DataFrame({"bands": [f[0] for f in found], "minima": [f[1].tobytes() for f in found], "bins": [f[2].tobytes() for f in found]})
 
     known = rows.filter("text is not null")
     seen = checkpointed(known.select("node", sketches("text").alias("s")).groupBy("node").agg(F.first("s").alias("s")).select("node", "s.*"))
@@ -266,19 +244,16 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
     units = members.count() // UNIT + 1
     unit = lambda *keys: F.pmod(F.xxhash64(*keys), F.lit(units)).alias("unit")
     first = members.select("band", chunk, "node", "minima").withColumn("unit", unit("band", "chunk"))
-    first = first.groupBy("unit").applyInPandas(_link_members, "node long, partner long, alike float, typical float")
+    first = first.groupBy("unit").applyInPandas(_link_members, "a long, b long").distinct()
     first = checkpointed(first)
-    few = checkpointed(_few_partners(first))
-    classes = wanted.join(connected(verified(few, texts, least)), "node", "left")
+    classes = wanted.join(connected(verified(first, texts, least)), "node", "left")
     classes = checkpointed(classes.select("node", F.coalesce("class", "node").alias("class")))
-    all_first = first.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")).distinct()
-    apart = between_classes(all_first.join(few, ["a", "b"], "left_anti"), classes).select("a", "b")
-    classes = merged(classes, verified(checkpointed(apart), texts, least))
 
+    short = F.transform("bands", lambda band: F.shiftright(band, 33).cast("int"))
     own = members.join(classes, "node")
     per_class = own.groupBy("band", "class").agg(F.count("*").alias("k"))
     mixed = per_class.groupBy("band").agg(F.max_by("class", F.struct("k", "class")).alias("main"), F.max("k").alias("most"), F.sum("k").alias("all")).filter("most < `all`")
-    own = own.join(mixed, "band").join(seen.select("node", "bins", "keys"), "node")
+    own = own.join(mixed, "band").join(seen.select("node", "bins", short.alias("keys")), "node")
     own = checkpointed(own.select("band", "node", "bins", "keys", "class", "main", (F.col("all") - F.col("most")).alias("strays"), "n"))
     parts = lambda total: F.ceil(F.col(total) / CHUNK)
     every = lambda total: F.explode(F.sequence(F.lit(0).cast("long"), parts(total) - 1))
@@ -286,7 +261,7 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
     strays = own.filter("class != main").select("band", "node", "bins", "keys", "class", place("strays").alias("i"), every("n").alias("j"))
     others = own.select("band", "node", "bins", "keys", "class", (F.col("class") != F.col("main")).alias("stray"), place("n").alias("j"), every("strays").alias("i"))
     more = strays.groupBy(unit("band", "i", "j")).cogroup(others.groupBy(unit("band", "i", "j"))).applyInPandas(_link_strays, "a long, b long").distinct()
-    more = checkpointed(more.join(all_first, ["a", "b"], "left_anti"))
+    more = checkpointed(more.join(first, ["a", "b"], "left_anti"))
     classes = merged(classes, verified(more, texts, least))
 
     ids = rows.groupBy("node").agg(F.min(id_col).alias("least_id")).filter("node is not null")
