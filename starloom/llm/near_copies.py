@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.frames import checkpointed
@@ -242,7 +242,10 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
 
     chunk = F.pmod(F.xxhash64("node", "band"), F.ceil(F.col("n") / FIRST_CHUNK)).alias("chunk")
     units = members.count() // UNIT + 1
-    unit = lambda *keys: F.pmod(F.xxhash64(*keys), F.lit(units)).alias("unit")
+
+    def unit(*keys: str) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(units)).alias("unit")
+
     first = members.select("band", chunk, "node", "minima").withColumn("unit", unit("band", "chunk"))
     first = first.groupBy("unit").applyInPandas(_link_members, "a long, b long").distinct()
     first = checkpointed(first)
@@ -255,9 +258,16 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
     mixed = per_class.groupBy("band").agg(F.max_by("class", F.struct("k", "class")).alias("main"), F.max("k").alias("most"), F.sum("k").alias("all")).filter("most < `all`")
     own = own.join(mixed, "band").join(seen.select("node", "bins", short.alias("keys")), "node")
     own = checkpointed(own.select("band", "node", "bins", "keys", "class", "main", (F.col("all") - F.col("most")).alias("strays"), "n"))
-    parts = lambda total: F.ceil(F.col(total) / CHUNK)
-    every = lambda total: F.explode(F.sequence(F.lit(0).cast("long"), parts(total) - 1))
-    place = lambda total: F.pmod(F.xxhash64("node"), parts(total))
+
+    def parts(total: str) -> Column:
+        return F.ceil(F.col(total) / CHUNK)
+
+    def every(total: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), parts(total) - 1))
+
+    def place(total: str) -> Column:
+        return F.pmod(F.xxhash64("node"), parts(total))
+
     strays = own.filter("class != main").select("band", "node", "bins", "keys", "class", place("strays").alias("i"), every("n").alias("j"))
     others = own.select("band", "node", "bins", "keys", "class", (F.col("class") != F.col("main")).alias("stray"), place("n").alias("j"), every("strays").alias("i"))
     more = strays.groupBy(unit("band", "i", "j")).cogroup(others.groupBy(unit("band", "i", "j"))).applyInPandas(_link_strays, "a long, b long").distinct()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import backoff, language, maxscore, near_copies, packing, piece_lattice, secrets, shards, token_counts, vantage
@@ -42,9 +42,14 @@ def scan_document_secrets(spark: SparkSession, base: str) -> DataFrame:
     docs = _table(spark, base, "documents")
     model = secrets.train_secret_model(secrets.labelled_strings(docs))
     found = secrets.find_secrets(docs.select("doc_id", "text"), model).select("doc_id", "secrets")
-    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
     base_spans = F.filter("secrets", lambda s: s["kind"] != "random")
-    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         "doc_id",
         count("assign").alias("n_assign"),

@@ -42,9 +42,11 @@ def search_in_blocks(queries: DataFrame, candidates: DataFrame, search: Search,
         return max(1, math.ceil(rows.count() / size))
 
     shards, blocks = units(candidates, shard_rows), units(queries, block_rows)
-    deal = lambda rows, own, parts, other, others: rows.select(
-        "id", "vector", F.size("vector").alias("dim"), F.pmod(F.xxhash64("id"), F.lit(parts)).alias(own), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other)
-    )
+
+    def deal(rows: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long")))
+        return rows.select("id", "vector", F.size("vector").alias("dim"), F.pmod(F.xxhash64("id"), F.lit(parts)).alias(own), every.alias(other))
+
     keys = ["dim", "shard", "block"]
 
     def hits(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
