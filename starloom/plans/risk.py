@@ -1,8 +1,8 @@
 """Early-dismissal risk: who among recent hires is likely to be fired within 60 days.
 
-Training examples come from the archived snapshots: each person's last
-listing whose outcome is settled (hired at least 60 days before that
-snapshot). The label is the warehouse's bad-hire rule with a real
+Training examples come from the archived snapshots: people hired since the
+archive began, described as their first listing does, with the outcome of
+their last listing at least 60 days after the hire. The label is the warehouse's bad-hire rule with a real
 termination: fired (situation 4) with 0 to 59 days of retention. Features
 are the descriptions of the hire (department, title, contract, shift,
 marital status) plus age at hire and log salary. A logistic regression
@@ -42,7 +42,12 @@ def _features(df: DataFrame) -> DataFrame:
 
 
 def training_examples(staged: DataFrame) -> DataFrame:
-    """One labelled example per person: their last snapshot row with a settled outcome."""
+    """One labelled example per person hired since the archive began and listed 60 days later or more.
+
+    Features come from the first listing, since later ones hold raises and
+    new titles that no recent hire has; the label comes from the last one.
+    """
+    begin = staged.agg(F.min("snapshot_date")).first()[0]
     rows = staged.select(
         "snapshot_date",
         parse_emp_id("emp_id").alias("emp_id"),
@@ -52,21 +57,18 @@ def training_examples(staged: DataFrame) -> DataFrame:
         parse_decimal_comma("salary").alias("salary"),
         parse_smallint("situation_id").alias("situation_id"),
         *[member_key(f"{c}_desc").alias(c) for c in CATEGORICAL],
-    ).filter(
-        F.col("emp_id").isNotNull()
-        & F.col("hire_date").isNotNull()
-        & (F.datediff("snapshot_date", "hire_date") >= BAD_HIRE_DAYS)
-    )
-    last = rows.groupBy("emp_id").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "emp_id"]),
-                                                "snapshot_date").alias("r"))
-    ex = last.select("emp_id", "r.*")
-    days = F.datediff("termination_date", "hire_date")
+    ).filter(F.col("emp_id").isNotNull() & (F.col("hire_date") >= F.lit(begin).cast("date")))
+    settled = F.datediff("snapshot_date", "hire_date") >= BAD_HIRE_DAYS
+    people = rows.groupBy("emp_id").agg(
+        F.min(F.struct("snapshot_date", "hire_date", "birth_date", "salary", *CATEGORICAL)).alias("first"),
+        F.max(F.when(settled, F.struct("snapshot_date", "hire_date", "termination_date", "situation_id"))).alias("last"),
+    ).filter(F.col("last").isNotNull())
     label = (
-        (F.col("situation_id") == FIRED_SITUATION)
-        & (F.col("termination_date") != F.lit(SENTINEL_DATE))
-        & days.between(0, BAD_HIRE_DAYS - 1)
+        (F.col("last.situation_id") == FIRED_SITUATION)
+        & (F.col("last.termination_date") != F.lit(SENTINEL_DATE))
+        & F.datediff("last.termination_date", "last.hire_date").between(0, BAD_HIRE_DAYS - 1)
     )
-    return _features(ex).withColumn("label", F.coalesce(label, F.lit(False)).cast("double"))
+    return _features(people.select("emp_id", "first.*", F.coalesce(label, F.lit(False)).cast("double").alias("label")))
 
 
 def risk_pipeline() -> Pipeline:
@@ -83,7 +85,7 @@ def _fill_categories(df: DataFrame) -> DataFrame:
 
 
 def recent_hires(spark: SparkSession, base: str, as_of: dt.date) -> DataFrame:
-    """Published employees hired in the window before ``as_of`` and still employed."""
+    """Published employees hired in the window before ``as_of`` and still employed, each once."""
     state = published_state(spark, base)
     fact = state.fact.filter(
         (F.col("termination_date") == F.lit(SENTINEL_DATE))
@@ -98,7 +100,8 @@ def recent_hires(spark: SparkSession, base: str, as_of: dt.date) -> DataFrame:
     for c in CATEGORICAL:
         m = members.filter(F.col("dimension") == c).select(F.col("member_id").alias(f"{c}_id"), F.col("key").alias(c))
         out = out.join(m, f"{c}_id", "left")
-    return _features(out.select("emp_id", "hire_date", "birth_date", "salary", *CATEGORICAL))
+    once = out.groupBy("emp_id").agg(F.max(F.struct("hire_date", "birth_date", "salary", *CATEGORICAL)).alias("latest"))
+    return _features(once.select("emp_id", "latest.*"))
 
 
 def early_dismissal_risk_model(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
