@@ -17,13 +17,14 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.checks import check_foreign_key, check_primary_key, check_references
 from starloom.plans.dimensions import DimensionSync, sync_dimensions
 from starloom.plans.fact import employee_actions, fact_source_rows, fact_view
 from starloom.plans.model import (
+    DIMENSION_NAMES,
     DIMENSIONS,
     FIELD_COUNT,
     HEADER_NAMES,
@@ -250,12 +251,40 @@ def _check_and_publish(plan, store, state, snap, base_load_id, count_actions, lo
     tables = {MEMBERS_TABLE: new.members, MARKS_TABLE: new.marks, FACT_TABLE: new.fact}
     if snap.rejects is not None:
         tables[REJECTS_TABLE] = snap.rejects
-    info = store.publish(tables, snap.snapshot_date, snap.source, base_load_id=base_load_id, load_id=load_id)
+    info = store.publish(
+        tables, snap.snapshot_date, snap.source, base_load_id=base_load_id, load_id=load_id, measures=load_measures()
+    )
     return LoadOutcome(
         snap.snapshot_date, snap.source, "published", state_from_load(store, info), load_id=info.load_id, counts=counts
     )
 
 
+def load_measures() -> dict[str, list[Column]]:
+    """What a load's marker records: rows per dimension and in the fact, and the marks."""
+    of = {d: F.col("dimension") == d for d in DIMENSION_NAMES}
+    return {
+        MEMBERS_TABLE: [F.count_if(own).alias(d) for d, own in of.items()],
+        MARKS_TABLE: [F.max(F.when(own, F.col("high_water").cast("long"))).alias(d) for d, own in of.items()],
+        FACT_TABLE: [F.count(F.lit(1)).alias("employee")],
+    }
+
+
+def load_history(store: LoadStore) -> DataFrame:
+    """Rows and high-water mark of every table of every published load, from the markers alone."""
+    rows = [
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.coalesce(F.col("measures")[table][name], F.lit(0)).cast("long").alias("row_count"),
+            F.col("measures")[MARKS_TABLE][name].cast("smallint").alias("high_water"),
+        )
+        for name, table in [(d, MEMBERS_TABLE) for d in DIMENSION_NAMES] + [("employee", FACT_TABLE)]
+    ]
+    folder = F.element_at(F.split("folder", "/"), -1).alias("load_folder")
+    return store.markers().select("snapshot_date", folder, F.inline(F.array(*rows))).select(
+        "snapshot_date", "table_name", "row_count", "high_water", "load_folder"
+    )
+
+
 def load_and_view(
     spark: SparkSession,
     store: LoadStore,

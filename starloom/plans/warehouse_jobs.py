@@ -24,6 +24,7 @@ from starloom.plans.load import (
     action_counts,
     feed_input,
     load_and_view,
+    load_history,
     run_load,
     snapshot_dates,
     staged_input,
@@ -147,6 +148,13 @@ def resume_interrupted_load(spark: SparkSession, base: str, root: str | None = N
     return spark.createDataFrame(rows, "snapshot_date date, action string, fact_rows bigint")
 
 
+def load_history_report(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """After loading what was delivered: per published load and table, the rows written and the mark saved."""
+    root = root or shared_folder(spark, "resume")
+    resume_interrupted_load(spark, base, root)
+    return load_history(LoadStore(spark, root))
+
+
 def validate_snapshot(spark: SparkSession, base: str, source="staged", snapshot_date="2022-03-01") -> DataFrame:
     """Every check a load makes on one snapshot, publishing nothing."""
     snap = staged_input(_staged(spark, base), snapshot_date) if source == "staged" else feed_input(_feed(spark, base), snapshot_date)

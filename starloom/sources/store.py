@@ -18,7 +18,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,7 @@ MARKER_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("base_load_id", T.LongType()),
     T.StructField("published_at", T.TimestampNTZType()),
+    T.StructField("measures", T.MapType(T.StringType(), T.MapType(T.StringType(), T.LongType()))),
 ])
 LOG_SCHEMA = T.StructType([
     T.StructField("load_id", T.LongType()),
@@ -116,14 +117,23 @@ class LoadStore:
         source: str | None,
         base_load_id: int | None = None,
         load_id: int | None = None,
+        measures: dict[str, list[Column]] | None = None,
     ) -> LoadInfo:
-        """Write ``tables`` to a new folder, then the marker; return the new load."""
+        """Write ``tables`` to a new folder, then the marker; return the new load.
+
+        ``measures`` holds named aggregates for some of the tables. Spark takes
+        them while it writes the rows, and the marker keeps them.
+        """
         load_id = self.next_id() if load_id is None else load_id
         self._next_id = max(self.next_id(), load_id + 1)
         folder = f"{self.root}/load-{load_id:08d}-{uuid.uuid4().hex[:8]}"
 
+        seen = {name: Observation() for name in measures or {}}
+
         def write(item):
             name, df = item
+            if name in seen:
+                df = df.observe(seen[name], *measures[name])
             df.write.mode("errorifexists").parquet(f"{folder}/{name}")
 
         # The tables are independent jobs; Spark runs them side by side. The
@@ -131,7 +141,8 @@ class LoadStore:
         with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
             list(pool.map(write, tables.items()))
         marker = self.spark.createDataFrame(
-            [(load_id, folder, snapshot_date, source, base_load_id, dt.datetime.now())], MARKER_SCHEMA
+            [(load_id, folder, snapshot_date, source, base_load_id, dt.datetime.now(), {name: o.get for name, o in seen.items()})],
+            MARKER_SCHEMA,
         )
         marker.coalesce(1).write.mode("errorifexists").json(f"{folder}/{MARKER}")
         return LoadInfo(load_id, folder, snapshot_date, source, base_load_id)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.convert import parse_decimal_comma, parse_emp_id
 from starloom.plans import feed_jobs, history, warehouse_jobs
-from starloom.plans.state import MARKS_TABLE, MEMBERS_TABLE
+from starloom.plans.state import FACT_TABLE, MARKS_TABLE, MEMBERS_TABLE
 from starloom.sources.feed import read_delimited, strip_cr
 from starloom.sources.store import LoadStore
 from starloom.sources.tables import read_if_present
@@ -102,3 +102,20 @@ def test_groups_without_usable_ids_are_listed(spark, sf0001, tmp_path):
     assert trend[("2021-01-01", "ghosts")] == 0 and sum(trend.values()) == 2
     counts = history.snapshot_change_counts(spark, str(tmp_path)).first()
     assert (counts.changed, counts.unchanged) == (1, 0)
+
+
+def test_markers_tell_what_each_load_wrote(spark, sf0001, tmp_path):
+    root = str(tmp_path / "warehouse")
+    report = warehouse_jobs.load_history_report(spark, sf0001, root=root).collect()
+    store = LoadStore(spark, root)
+    assert len(report) == 9 * store.markers().count() > 0
+    for folder in {r.load_folder for r in report}:
+        rows = {r.table_name: r for r in report if r.load_folder == folder}
+        members = spark.read.parquet(f"{root}/{folder}/{MEMBERS_TABLE}").groupBy("dimension").count()
+        marks = spark.read.parquet(f"{root}/{folder}/{MARKS_TABLE}")
+        assert {r[0]: r[1] for r in members.collect()} == {n: r.row_count for n, r in rows.items() if n != "employee" and r.row_count}
+        assert {r.dimension: r.high_water for r in marks.collect()} == {n: r.high_water for n, r in rows.items() if n != "employee"}
+        assert rows["employee"].row_count == spark.read.parquet(f"{root}/{folder}/{FACT_TABLE}").count()
+        assert rows["employee"].high_water is None
+    again = warehouse_jobs.load_history_report(spark, sf0001, root=root).collect()
+    assert sorted(again) == sorted(report)
