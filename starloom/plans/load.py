@@ -52,7 +52,10 @@ HEADER = "\t".join(HEADER_NAMES)
 
 @dataclass
 class SnapshotInput:
-    """One snapshot as staged text rows, with its feed rejects if it came as lines."""
+    """One snapshot as staged text rows, with its feed rejects if it came as lines.
+
+    An empty snapshot fails its load unless ``allow_empty`` says that it is meant.
+    """
 
     staged: DataFrame
     snapshot_date: dt.date
@@ -60,13 +63,14 @@ class SnapshotInput:
     rejects: DataFrame | None = None
     files: DataFrame | None = None
     source_path: str | None = None
+    allow_empty: bool = False
 
 
-def staged_input(staged_rows: DataFrame, snapshot_date) -> SnapshotInput:
+def staged_input(staged_rows: DataFrame, snapshot_date, allow_empty: bool = False) -> SnapshotInput:
     """An archived snapshot: every staged row of that date, repeats included."""
     d = as_date(snapshot_date)
     rows = snapshot_rows(staged_rows, d).select("source_file", *STAGED_FIELDS)
-    return SnapshotInput(rows, d, "staged", source_path=f"staged/{d.isoformat()}/")
+    return SnapshotInput(rows, d, "staged", source_path=f"staged/{d.isoformat()}/", allow_empty=allow_empty)
 
 
 def classified_feed(feed_lines: DataFrame) -> DataFrame:
@@ -157,7 +161,7 @@ class SnapshotLoad:
                 self.sync.failures.filter(F.col("reason") == "key_range"), "key_range", "dimension", "key", "occurrences"
             ),
             _violation(
-                self.snap.staged.agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") == 0),
+                self.snap.staged.agg(F.count(F.lit(1)).alias("n")).filter((F.col("n") == 0) & F.lit(not self.snap.allow_empty)),
                 "empty_snapshot",
                 F.lit(self.snap.source_path or self.snap.source),
                 F.lit(None),

@@ -33,8 +33,9 @@ from starloom.plans.model import BY_NAME, DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA
 from starloom.plans.staging import coerce_types, column_bounds, conversion_failures as failures_of, merge_cardinality
 from starloom.plans.staging import required_keys, typed
 from starloom.plans.state import FACT_TABLE, MARKS_TABLE, MEMBERS_TABLE, WarehouseState, empty_state, published_state, state_from_load
+from starloom.sources.feed import read_lines
 from starloom.sources.store import LOG_SCHEMA, LoadStore, shared_folder
-from starloom.sources.tables import read_table, snapshot_rows
+from starloom.sources.tables import as_date, read_table, snapshot_rows
 
 AS_OF = dt.date(2022, 11, 18)
 
@@ -77,6 +78,19 @@ def load_snapshot_file(
     return load_and_view(spark, store, _current_state(spark, base, store), snap, as_of)
 
 
+def load_text_files(spark: SparkSession, path, snapshot_date, root: str, as_of=AS_OF) -> DataFrame:
+    """Load the snapshot in the text files of ``path`` (a file, folder or glob) and return the published fact view.
+
+    The load builds on the last one in ``root``, or on an empty warehouse
+    before the first. Rejected lines count as they do for delivered feed lines.
+    """
+    store = LoadStore(spark, root)
+    latest = store.latest()
+    state = state_from_load(store, latest) if latest else empty_state(spark)
+    lines = read_lines(spark, path).withColumn("snapshot_date", F.lit(as_date(snapshot_date)))
+    return load_and_view(spark, store, state, feed_input(lines, snapshot_date), as_of)
+
+
 def load_staged_snapshot(
     spark: SparkSession, base: str, snapshot_date="2021-01-01", as_of=AS_OF, root: str | None = None
 ) -> DataFrame:

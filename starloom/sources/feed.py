@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,6 +107,27 @@ def file_summary(classified: DataFrame, header: str, max_rejects: int) -> DataFr
     ).withColumn("load_allowed", F.col("rejected_lines") <= max_rejects)
 
 
+def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """``source_file``, ``line_no`` (from 1), ``line`` and ``received_at`` of all text files of ``path``.
+
+    Spark reads large files in blocks. A count of each block's lines, one row
+    per block, tells where the numbers of the next one start.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.monotonically_increasing_id().alias("id"),  # successive within a block
+        F.col("value").alias("line"),
+    )
+    blocks = lines.groupBy("source_file", "block").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("source_file").orderBy("block")) - F.col("n")
+    blocks = blocks.select("source_file", "block", (before + 1 - F.col("first_id")).alias("shift"))
+    return lines.join(bounded_broadcast(blocks), ["source_file", "block"]).select(
+        "source_file", (F.col("id") + F.col("shift")).alias("line_no"), "line", "received_at"
+    )
+
+
 def read_delimited(
     spark: SparkSession,
     path: str | Sequence[str],
