@@ -106,5 +106,5 @@ def encode_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_all_documents(spark: SparkSession, base: str) -> DataFrame:
-    """How predictable every document is from the word pairs of all others."""
-    return backoff.score_documents(_table(spark, base, "documents"), order=2)
+    """How predictable every document is from the runs of up to three words in all others."""
+    return backoff.score_documents(_table(spark, base, "documents"), order=3)
