@@ -3,8 +3,9 @@
 Documents are linked through hubs: all members of a hub (say, a text that
 several documents share) are neighbours of each other. Each round, the
 members of a hub that have not settled move together to the shard that holds
-most of them, as far as that shard has room; what does not fit tries another
-shard in the next round. Documents without neighbours fill the gaps, so that
+most of them, as far as that shard has room; a hub that fits only partly goes
+whole to a shard with room for it, and what is left tries again in the next
+round. Documents without neighbours fill the gaps, so that
 shard sizes differ by one row at most.
 """
 
@@ -35,28 +36,48 @@ def _numbered(rows: DataFrame, key: str, order: list[str], name: str) -> DataFra
 def propagate_labels(members: DataFrame, room: list[int]) -> DataFrame:
     """Shards for linked rows: ``node`` (unique) and ``shard``, at most ``room[s]`` rows in shard s.
 
-    ``members`` has a ``node`` and its ``hub``. A round settles everyone or
-    fills a shard, so there are at most as many rounds as shards, and one or
-    two unless a hub exceeds a shard. A hub of any size is counted and moved
+    ``members`` has a ``node`` and its ``hub``. A hub is split only when no
+    shard has room for all of it. Shards with less than half of the largest
+    room wait and large hubs go first, so a round settles everyone or at least
+    halves the room of a shard; a few rounds do. A hub of any size is counted and moved
     in pieces by a distributed sort, never gathered in one task.
     """
     room = list(room)
     unsettled = checkpointed(members.select("node", "hub", F.pmod(F.xxhash64("node"), F.lit(len(room))).cast("int").alias("label")))
     settled = []
     while any(room) and not unsettled.isEmpty():
-        open_shards = [s for s, left in enumerate(room) if left]
+        open_shards = [s for s, left in enumerate(room) if 2 * left >= max(room)]
         label = F.col("label")
         if len(open_shards) < len(room):
             moved = F.element_at(F.array(*map(F.lit, open_shards)), (F.pmod(F.xxhash64("node"), F.lit(len(open_shards))) + 1).cast("int"))
             label = F.when(label.isin(open_shards), label).otherwise(moved)
         votes = unsettled.withColumn("label", label).groupBy("hub", "label").agg(F.count("*").alias("votes"))
-        choice = votes.groupBy("hub").agg(F.max_by("label", F.struct("votes", F.xxhash64("hub", "label"))).alias("goal"))
-        ranked = checkpointed(_numbered(unsettled.join(choice, "hub"), "goal", ["hub", "node"], "place"))
-        quota = F.element_at(F.array(*map(F.lit, room)), F.col("goal") + 1)
-        settled.append(ranked.filter(F.col("place") < quota).select("node", F.col("goal").alias("shard")))
-        unsettled = ranked.filter(F.col("place") >= quota).select("node", "hub", "label")
+        choice = votes.groupBy("hub").agg(F.max_by("label", F.struct("votes", F.xxhash64("hub", "label"))).alias("goal"), (-F.sum("votes")).alias("minus_size"))
+        ranked = checkpointed(_numbered(unsettled.join(choice, "hub"), "goal", ["minus_size", "hub", "node"], "place"))
+        ends = list(room)
         for row in ranked.groupBy("goal").agg(F.count("*").alias("n")).collect():
             room[row["goal"]] -= min(room[row["goal"]], row["n"])
+        end = F.element_at(F.array(*map(F.lit, ends)), F.col("goal") + 1)
+        spans = ranked.groupBy("goal", "hub").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+        partly = spans.filter((F.col("first") < end) & (F.col("first") + F.col("n") > end)).collect()  # one for each shard at most
+        for row in partly:
+            room[row["goal"]] = ends[row["goal"]] - row["first"]
+            ends[row["goal"]] = row["first"]
+        whole, split = [], []
+        for row in sorted(partly, key=lambda row: (-row["n"], row["goal"])):
+            widest = room.index(max(room))
+            if row["n"] <= room[widest]:
+                whole.append(F.when(F.col("hub") == row["hub"], F.lit(widest)))
+                room[widest] -= row["n"]
+            else:
+                split.append(row["goal"])
+        for goal in split:
+            ends[goal] += room[goal]
+            room[goal] = 0
+        end = F.element_at(F.array(*map(F.lit, ends)), F.col("goal") + 1)
+        ranked = ranked.withColumn("shard", F.coalesce(*whole, F.when(F.col("place") < end, F.col("goal"))))
+        settled.append(ranked.filter("shard is not null").select("node", "shard"))
+        unsettled = ranked.filter("shard is null").select("node", "hub", "label")
     return reduce(DataFrame.unionByName, settled) if settled else unsettled.select("node", F.col("label").alias("shard"))
 
 
@@ -64,7 +85,7 @@ def assign_shards(rows: DataFrame, link_cols: list[str], shards: int = 16) -> Da
     """``rows`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (from 0 without gaps in each shard).
 
     Rows that agree in all ``link_cols`` (nulls count as equal) are
-    neighbours; such groups stay in one shard unless they exceed it. Shard
+    neighbours; such groups stay in one shard unless none has room for all of it. Shard
     sizes differ by at most one row. Repeated rows are placed one by one. An
     empty table gives an empty result. Columns called ``shard`` or ``slot``
     are replaced.
