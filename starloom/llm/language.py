@@ -97,12 +97,12 @@ def train_language_model(
     """Learn from the rows of ``labelled`` that have a text with letters and a language.
 
     The document frequencies cover all those rows. The clusters of a language
-    are fitted on about ``sample_rows`` of its rows, picked by a hash of the
-    row. ``size`` is a power of two. The model has ``clusters * size`` numbers
+    are fitted on about ``sample_rows`` of its distinct texts, picked by hash,
+    so a text with many copies weighs no more than others. ``size`` is a power of two. The model has ``clusters * size`` numbers
     for each language, and only it reaches the driver. Without labelled rows
     it knows no language and calls every text undetermined.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(*labelled.columns).alias("pick"))
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text_col, lang_col).alias("pick"))
     rows = rows.filter("text is not null and lang is not null")
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,9 +131,11 @@ def train_language_model(
         found = cluster(unit_vectors(texts, idf), clusters) if texts else []
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centre": [c.astype(np.float32).tolist() for c in found]})
 
-    totals = rows.sparkSession.createDataFrame([(k, v) for k, v in per_lang.items()], "lang string, total long")
-    sample = rows.join(F.broadcast(totals), "lang").filter(F.pmod("pick", "total") < sample_rows)
-    fitted = sample.select("text", "lang").groupBy("lang").applyInPandas(centres, "lang string, centre array<float>").collect()
+    lettered = rows.filter(F.col("text").rlike(r"\p{L}"))
+    totals = lettered.select("lang", "pick").distinct().groupBy("lang").agg(F.count("*").alias("total"))
+    picked = lettered.join(F.broadcast(totals), "lang").filter(F.pmod("pick", "total") < sample_rows)
+    sample = picked.select("text", "lang").distinct()
+    fitted = sample.groupBy("lang").applyInPandas(centres, "lang string, centre array<float>").collect()
     fitted.sort(key=lambda r: (r["lang"], r["centre"]))
     matrix = np.array([r["centre"] for r in fitted], dtype=np.float32).reshape(len(fitted), size)
     return LanguageModel(idf, matrix, [r["lang"] for r in fitted], reject_below)
