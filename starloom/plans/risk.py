@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -26,6 +26,7 @@ from starloom.functions.measures import BAD_HIRE_DAYS, FIRED_SITUATION
 from starloom.functions.text import member_key
 from starloom.operators.sizing import bounded_broadcast
 from starloom.plans.state import published_state
+from starloom.sources.store import shared_folder
 from starloom.sources.tables import read_table
 
 AS_OF = dt.date(2022, 11, 18)
@@ -80,6 +81,17 @@ def risk_pipeline() -> Pipeline:
     return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
+def fit_risk_model(train: DataFrame) -> PipelineModel:
+    """The pipeline fitted to ``train``, saved to the shared folder and read from there.
+
+    A model fresh from fitting keeps its training summary and with it the
+    session, which cannot always travel to the executors; a saved one doesn't.
+    """
+    folder = shared_folder(train.sparkSession, "risk-model")
+    risk_pipeline().fit(train).save(folder)
+    return PipelineModel.load(folder)
+
+
 def _fill_categories(df: DataFrame) -> DataFrame:
     return df.fillna({c: "(none)" for c in CATEGORICAL})
 
@@ -108,7 +120,7 @@ def early_dismissal_risk_model(spark: SparkSession, base: str, as_of=AS_OF) -> D
     """Scores of recent hires: probability of being fired within 60 days."""
     as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
     train = _fill_categories(training_examples(read_table(spark, base, "hr_staged_rows"))).persist()
-    model = risk_pipeline().fit(train)
+    model = fit_risk_model(train)
     train.unpersist()
     scored = model.transform(_fill_categories(recent_hires(spark, base, as_of)))
     return scored.select(

@@ -231,14 +231,14 @@ def _sync_output(spark, base, snapshot_date, name, root: str | None = None) -> D
     """Sync one dimension, publish it with its high-water mark, and return what was written.
 
     The load folder lies below a folder of the dimension's own, so a reader
-    of whole warehouses never finds it. A sync that runs out of keys writes
-    nothing and returns no rows.
+    of whole warehouses never finds it. A sync that fails (out of keys, a title
+    in two departments, a situation id with two labels) writes nothing and
+    returns no rows.
     """
     plan = _plan(spark, base, snapshot_date)
     store = LoadStore(spark, f"{root}/dimensions/{name}") if root else _store(spark, f"sync-{name}")
     try:
-        failed = plan.sync.failures.filter((F.col("dimension") == name) & (F.col("reason") == "key_range"))
-        if failed.isEmpty():
+        if name not in plan.sync.failed:
             marks = plan.sync.marks.filter(F.col("dimension") == name).withColumn("saved_at", F.localtimestamp())
             tables = {MEMBERS_TABLE: plan.sync.dimension(name), MARKS_TABLE: marks}
             info = store.publish(tables, plan.snap.snapshot_date, plan.snap.source)

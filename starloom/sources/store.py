@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.sources.tables import read_if_present
+from starloom.sources.tables import ensure_table, read_if_present
 
 MARKER = "_marker"
 MARKER_SCHEMA = T.StructType([
@@ -155,7 +155,7 @@ class LoadStore:
 
     # -- load log ----------------------------------------------------------
     def log(self) -> DataFrame:
-        return read_if_present(lambda: self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/load_log"), LOG_SCHEMA)
+        return ensure_table(self.spark, f"{self.root}/load_log", LOG_SCHEMA)
 
     def append_log(self, entries: list[tuple]) -> None:
         """Append log rows (LOG_SCHEMA order); each append adds files, never rewrites."""

@@ -70,6 +70,16 @@ def test_syncs_and_merges_write_what_they_return(spark, sf0001, tmp_path):
     assert LoadStore(spark, root).latest() is None
     warehouse_jobs.merge_fact_employee(spark, sf0001, snapshot_date="2022-03-01", root=f"{root}/failed")
     assert LoadStore(spark, f"{root}/failed/fact").latest() is None
+    for failing in ("position", "situation"):  # a title in two departments, an id with two labels
+        sync = getattr(warehouse_jobs, f"sync_{failing}_dim")
+        rows = spark.read.parquet(f"{sf0001}/hr_staged_rows.parquet").filter("snapshot_date = '2022-03-01'")
+        odd = rows.limit(1).withColumns({"situation_desc": F.lit("Elsewhere"), "department_desc": F.lit("Elsewhere")})
+        base = f"{root}/two-{failing}"
+        rows.unionByName(odd).write.parquet(f"{base}/hr_staged_rows.parquet")
+        for table in ("wh_employee", "wh_dimension_members", "wh_key_marks"):
+            os.symlink(f"{sf0001}/{table}.parquet", f"{base}/{table}.parquet")
+        assert sync(spark, base, snapshot_date="2022-03-01", root=root).isEmpty()
+        assert LoadStore(spark, f"{root}/dimensions/{failing}").latest() is None
     rejects = feed_jobs.quarantine_feed_lines(spark, sf0001, root=root)
     assert rejects.count() > 0 and os.listdir(f"{root}/rejects")
 

@@ -12,8 +12,9 @@ import random
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from starloom.plans import warehouse_jobs
 from starloom.plans.model import FACT_COLUMNS, FACT_SCHEMA, MARK_SCHEMA, MEMBER_SCHEMA, STAGED_FIELDS
-from starloom.plans.risk import early_dismissal_risk_model, risk_pipeline, training_examples
+from starloom.plans.risk import early_dismissal_risk_model, fit_risk_model, training_examples
 
 BEGIN, SNAPSHOT = dt.date(2021, 1, 1), dt.date(2022, 6, 1)
 SCHEMA = "snapshot_date date, source_file string, " + ", ".join(f"{f} string" for f in STAGED_FIELDS)
@@ -81,8 +82,13 @@ def test_model_ranks_planted_risk_on_held_out_hires(spark):
                                                   "contract_type": "(none)", "shift": "(none)",
                                                   "marital_status": "(none)"})
     train, test = examples.randomSplit([0.7, 0.3], seed=11)
-    model = risk_pipeline().fit(train)
+    model = fit_risk_model(train)
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     assert auc > 0.85
     assert examples.filter(F.col("label") == 1).count() > 50
+
+
+def test_risk_is_scored_in_a_session_that_has_published_a_load(spark, sf0001):
+    assert warehouse_jobs.load_staged_snapshot(spark, sf0001).count() > 0
+    assert all(0 <= r.risk <= 1 for r in early_dismissal_risk_model(spark, sf0001).collect())
