@@ -18,6 +18,9 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from operator import add
+from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -25,58 +28,77 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starloom.llm.frames import checkpointed
+from starloom.llm.frames import by_bytes, checkpointed
 
-#: Punctuation that a tokenizer which splits words by character class separates from letters before it.
-_TAIL = ".,;:!?"
 
 
 class WordIds:
     """Token ids of texts, joined from those of their words.
 
-    For tokenizers that drop white space and never join characters across
-    it. Words are remembered, at most ``most`` at a time, so each batch only
-    encodes those that are new.
+    For byte-pair tokenizers that drop white space and never join characters
+    across it. Words are remembered, at most ``most`` at a time, so each run
+    of texts only encodes those that are new.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000) -> None:
+    def __init__(self, path: str, most: int = 600_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # threads cost more than a few words do
         self.tokenizer = Tokenizer.from_file(path)
+        names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        self.closing = np.array([name.endswith("</w>") for name in names])
         self.most = most
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {}
 
     def _encode(self, words: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > self.most:
-            self.known = {"": b""}
-        if len(self.stems) > self.most:
-            self.stems = {}
-        parts = {}
+    def _encode_plain(self, words: list[str]) -> list[bytes]:
+        """The ids of words of letters alone: many are encoded as one text and told apart by the pieces that close a word."""
+        out = []
+        for at in range(0, len(words), 512):
+            own = words[at : at + 512]
+            data = self._encode([" ".join(own)])[0]
+            ends = np.flatnonzero(self.closing[np.frombuffer(data, dtype="<u4")]) + 1
+            if len(ends) != len(own):  # a tokenizer without such pieces
+                out += self._encode(own)
+                continue
+            stops = (4 * ends).tolist()
+            out += [data[a:b] for a, b in zip([0, *stops], stops, strict=False)]
+        return out
+
+    def _learn(self, words: list[str]) -> None:
+        stems, tails = [], []  # lists of texts alone: many small tuples would keep the garbage collector busy
+        plain, other = set(), set()
         for word in words:
-            stem = word.rstrip(_TAIL)
-            if stem.isalpha() and stem.isascii():
-                parts[word] = (stem.lower(), word[len(stem) :])
+            stem = word.rstrip(punctuation)  # it is split from letters before it
+            if stem.isalpha() and (stem.isascii() or (stem.lower().isalpha() and is_normalized("NFC", stem))):
+                tail, stem = word[len(stem) :], stem.lower()
+                plain.add(stem)
             else:
-                parts[word] = (word, "")
-        fresh = list({p for both in parts.values() for p in both if p and p not in self.stems})
-        self.stems.update(zip(fresh, self._encode(fresh), strict=True))
+                stem, tail = word, ""
+                other.add(word)
+            stems.append(stem)
+            tails.append(tail)
+        other.update(tails)
+        if len(self.stems) > self.most:
+            self.stems = {}
+        for fresh, encode in ((plain, self._encode_plain), (other, self._encode)):
+            new = [w for w in fresh if w not in self.stems]
+            self.stems.update(zip(new, encode(new), strict=True))
         self.stems[""] = b""
-        self.known.update({word: self.stems[a] + self.stems[b] for word, (a, b) in parts.items()})
+        get = self.stems.__getitem__
+        self.known.update(zip(words, map(add, map(get, stems), map(get, tails)), strict=True))
 
-    def __call__(self, text: str) -> bytes:
-        """Little-endian unsigned 32-bit ids of ``text``."""
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            own = set(words)
-            self._learn({w for w in own if w not in self.known})
-            if not all(w in self.known for w in own):  # the memory was emptied for this text
-                self._learn(own)
-            return b"".join(map(self.known.__getitem__, words))
+    def __call__(self, texts: list[str]) -> Iterator[bytes]:
+        """Little-endian unsigned 32-bit ids of each text."""
+        for run in by_bytes(texts, 1 << 20):
+            split = [text.replace("\n", " ").split(" ") for text in run]
+            words = set().union(*split)
+            if len(self.known) > self.most:
+                self.known = {}
+            self._learn([w for w in words if w not in self.known])
+            for own in split:
+                yield b"".join(map(self.known.__getitem__, own))
 
 
 @lru_cache(maxsize=1)
@@ -94,8 +116,8 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
         ids, end, step = _word_ids(tokenizer_path), np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
         for batch in batches:
             out = []
-            for key, text in zip(batch[id_col], batch["text"], strict=True):
-                data = ids(text) + end
+            for key, data in zip(batch[id_col], ids(batch["text"].tolist()), strict=True):
+                data += end
                 out += [(key, at // step, at // 4, min(step, len(data) - at) // 4, zlib.crc32(data[at : at + step])) for at in range(0, len(data), step)]
             yield pd.DataFrame(out, columns=[id_col, "piece", "start", "length", "ids_crc32"]).astype({id_col: batch[id_col].dtype})
 
