@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import backoff, language, maxscore, near_copies, packing, piece_lattice, secrets, shards, token_counts, vantage
+from starloom.llm import backoff, language, maxscore, near_copies, packing, piece_lattice, secrets, shards, simhash, token_counts, vantage, vector_codes
+from starloom.llm.frames import checkpointed
+from starloom.operators.sizing import bounded_broadcast
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -99,12 +101,28 @@ def near_copy_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, base: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to its text."""
-    model = _tokenizer("piece_bpe_32k.model")
-    encoded = piece_lattice.encode_pieces(_table(spark, base, "documents").select("doc_id", "text"), model)
-    decoded = piece_lattice.decode_pieces(encoded, model)
-    return decoded.select("doc_id", "piece_ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    return piece_lattice.encode_pieces(docs, _tokenizer("piece_bpe_32k.model"), checked="round_trip").select("doc_id", "piece_ids", "round_trip")
 
 
 def score_all_documents(spark: SparkSession, base: str) -> DataFrame:
     """How predictable every document is from the runs of up to three words in all others."""
     return backoff.score_documents(_table(spark, base, "documents"), order=3)
+
+
+def fingerprint_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The fingerprint of every document, and the smallest ``doc_id`` among those it is linked to."""
+    found = simhash.near_duplicates(_table(spark, base, "documents"), bits=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def compress_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Codes of four bytes for all embeddings, with their errors alone and by label."""
+    rows = _table(spark, base, "embeddings").filter("vec_id is not null")
+    codes, codebooks = vector_codes.compress_vectors(rows.withColumn("_row", F.struct("vec_id", "label")), id_col="_row")
+    numbers = F.array(*[F.conv(F.substring(F.hex("code"), 4 * i + 1, 4), 16, 10).cast("int") for i in range(4)])
+    code = F.array_join(F.transform(numbers, lambda n: F.lower(F.lpad(F.hex(n), 2, "0"))), "")
+    codes = checkpointed(codes.select("id.vec_id", "id.label", code.alias("code"), "error"))
+    per_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    both = codes.join(bounded_broadcast(per_label), F.col("label").eqNullSafe(F.col("_label")))
+    return both.select("vec_id", "code", "error", "label_error", F.lit(codebooks.fingerprint() if codebooks else None).alias("codebooks_sha256"))
