@@ -78,3 +78,13 @@ def conversion_failed(raw: Column | str, converted: Column) -> Column:
 def names_where(flags: list[tuple[str, Column]]) -> Column:
     """Array of the names whose flag is true, in the given order."""
     return F.array_compact(F.array(*[F.when(flag, F.lit(name)) for name, flag in flags]))
+
+
+def epoch_micros(c: Column | str) -> Column:
+    """Microseconds since 1970 of a timestamp without time zone (no zone shifts)."""
+    return F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), _col(c).cast("timestamp_ntz"))
+
+
+def from_epoch_micros(c: Column | str) -> Column:
+    """The timestamp without time zone that many microseconds after the start of 1970."""
+    return F.timestamp_add("MICROSECOND", _col(c), F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")))

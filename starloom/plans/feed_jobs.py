@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.convert import epoch_micros
 from starloom.plans.load import HEADER, classified_feed
 from starloom.plans.model import MAX_REJECTS_PER_FILE, STAGED_FIELDS
 from starloom.sources.feed import accepted_rows, file_summary, rejected_lines
@@ -69,12 +70,6 @@ def repeated_lines(classified: DataFrame) -> DataFrame:
     )
 
 
-def _micros(c: str):
-    """Microseconds since 1970 of a timestamp without time zone (no zone shifts)."""
-    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
-    return F.timestamp_diff("MICROSECOND", epoch, F.col(c).cast("timestamp_ntz"))
-
-
 def _late_files(files: DataFrame, table_name: str) -> DataFrame:
     """Files that arrived after a file of a newer snapshot.
 
@@ -83,7 +78,7 @@ def _late_files(files: DataFrame, table_name: str) -> DataFrame:
     files that arrived strictly earlier, and the earliest arrival among files
     of any newer snapshot. The file list grows with files, not rows.
     """
-    micros = _micros("arrived_at")
+    micros = epoch_micros("arrived_at")
     days = F.unix_date(F.col("snapshot_date"))
     by_arrival = Window.partitionBy("table_name").orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
     by_date_desc = Window.partitionBy("table_name").orderBy(days.desc()).rangeBetween(Window.unboundedPreceding, -1)
@@ -96,7 +91,7 @@ def _late_files(files: DataFrame, table_name: str) -> DataFrame:
         F.min("arrived_at").over(by_date_desc).alias("_first_newer"),
     )
     late = (F.col("_first_newer") < F.col("arrived_at")) & (F.col("newer_snapshot_date") > F.col("snapshot_date"))
-    lag = F.floor((_micros("arrived_at") - _micros("_first_newer")) / F.lit(86_400_000_000)).cast("int")
+    lag = F.floor((epoch_micros("arrived_at") - epoch_micros("_first_newer")) / F.lit(86_400_000_000)).cast("int")
     return marked.filter(late).select(
         "table_name", "source_file", "snapshot_date", "arrived_at", "newer_snapshot_date", lag.alias("lag_days")
     )

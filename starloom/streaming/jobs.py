@@ -20,8 +20,9 @@ from starloom.plans.load import classified_feed, feed_input, run_load
 from starloom.plans.model import MAX_REJECTS_PER_FILE
 from starloom.plans.state import published_state, state_from_load
 from starloom.sources.store import LoadStore, shared_folder
-from starloom.sources.tables import read_if_present, read_table, table_path
+from starloom.sources.tables import ensure_table, read_table, table_path
 from starloom.streaming.partials import file_stream, read_partials, run_stream, write_partial
+from starloom.streaming.release import release_whole_snapshots, released_snapshots
 
 AS_OF = dt.date(2022, 11, 18)
 
@@ -29,6 +30,11 @@ SNAPSHOT_LOADS = T.StructType([
     T.StructField("snapshot_date", T.DateType()),
     T.StructField("lines", T.LongType()),
 ])
+MANIFEST = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("snapshot_date", T.DateType()),
+    T.StructField("line_count", T.LongType()),
+])
 FILE_COUNTS = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("snapshot_date", T.DateType()),
@@ -135,37 +141,46 @@ def stream_staged_headcount(spark: SparkSession, base: str, root: str | None = N
     return headcount_by_month(read_partials(spark, f"{root}/rows", HEADCOUNT_ROWS))
 
 
-def complete_snapshots(spark: SparkSession, base: str, staged: DataFrame) -> list[tuple[dt.date, int]]:
-    """Snapshots with a line count, in order of arrival, whose announced files have all their lines.
+def _manifest(spark: SparkSession, base: str) -> DataFrame:
+    """The announced files; none where senders announce nothing."""
+    return ensure_table(spark, table_path(base, "hr_feed_manifest"), MANIFEST)
+
 
-    A snapshot that nobody announced counts as complete, since nothing says what it lacks.
+def stream_snapshot_release(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Per announced snapshot: what has arrived of it, and when it was whole and could be released for loading.
+
+    With a stable ``root`` a restarted run goes on where the last one stopped
+    and releases nothing twice.
     """
-    files = staged.groupBy("snapshot_date", "source_file").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("line_no").alias("places"), F.min("received_at").alias("arrived")
-    )
-    announced = "source_file string, snapshot_date date, line_count long"
-    manifest = read_if_present(
-        lambda: read_table(spark, base, "hr_feed_manifest").select("source_file", "snapshot_date", "line_count"),
-        T.StructType.fromDDL(announced),
-    )
-    both = files.join(manifest, ["snapshot_date", "source_file"], "full_outer")
-    short = F.col("line_count").isNotNull() & (F.coalesce("places", F.lit(0)) < F.col("line_count"))
-    whole = both.groupBy("snapshot_date").agg(
-        F.sum("lines").alias("lines"), F.min("arrived").alias("arrived"), F.bool_or(short).alias("short")
-    ).filter("not short and lines > 0")
-    return [(r["snapshot_date"], r["lines"]) for r in whole.orderBy("arrived", "snapshot_date").collect()]
+    root = root or shared_folder(spark, "snapshot-release")
+    return release_whole_snapshots(spark, table_path(base, "hr_feed_lines"), _manifest(spark, base), root)
 
 
 # -- feed loads ----------------------------------------------------------------------
 
+def _loadable(spark: SparkSession, root: str, manifest: DataFrame, schema: T.StructType) -> list[tuple[dt.date, int, DataFrame]]:
+    """Date, number of lines and lines of each snapshot that may be loaded, in order of arrival.
+
+    Announced snapshots are those that were released. One that nobody
+    announced counts as complete, since nothing says what it lacks.
+    """
+    staged = read_partials(spark, f"{root}/lines", schema).dropDuplicates(["line_id"])
+    unannounced = staged.join(manifest.select("snapshot_date").distinct(), "snapshot_date", "left_anti")
+    found = {r["snapshot_date"]: spark.read.schema(schema).parquet(r["folder"]) for r in released_snapshots(spark, root).collect()}
+    summary = F.count(F.lit(1)).alias("lines"), F.max("received_at").alias("arrived")
+    out = [(r["arrived"], d, r["lines"], lines) for d, lines in found.items() for r in [lines.agg(*summary).first()]]
+    out += [(r["arrived"], r["snapshot_date"], r["lines"], unannounced) for r in unannounced.groupBy("snapshot_date").agg(*summary).collect()]
+    return [(d, n, lines) for _, d, n, lines in sorted(out, key=lambda row: row[:2])]
+
+
 def stream_feed_loads(spark: SparkSession, base: str, as_of=AS_OF, root: str | None = None) -> DataFrame:
     """Keep the warehouse loaded with the newest complete feed snapshot as files arrive.
 
     Batches only stage lines. Once everything available is staged, each
-    snapshot whose announced files are all there is loaded once, in order of
-    arrival, from its distinct lines: on top of the last load when its date
-    is newer, or again on top of the state that load started from when lines
-    were added to it since. Older snapshots are ignored. Loads and the number
+    snapshot that is released, or that nobody announced, is loaded once, in
+    order of arrival: on top of the last load when its date is newer, or
+    again on top of the state that load started from when lines were added
+    to it since. Older snapshots are ignored. Loads and the number
     of lines they took are the progress record, so a restarted stream, or a
     file delivered twice, loads nothing again.
     """
@@ -173,15 +188,11 @@ def stream_feed_loads(spark: SparkSession, base: str, as_of=AS_OF, root: str | N
     store = LoadStore(spark, f"{root}/warehouse")
     log = read_table(spark, base, "wh_load_log")
     initial_date = log.filter(F.col("status") == "published").agg(F.max("snapshot_date")).collect()[0][0]
-    schema = _schema_of(spark, base, "hr_feed_lines")
-
-    stream = file_stream(spark, table_path(base, "hr_feed_lines"), schema)
-    run_stream(stream, lambda batch, batch_id: write_partial(batch, f"{root}/lines", batch_id), f"{root}/_checkpoint")
-
-    staged = read_partials(spark, f"{root}/lines", schema).dropDuplicates(["line_id"])
-    loaded = read_if_present(lambda: spark.read.schema(SNAPSHOT_LOADS).parquet(f"{root}/loaded"), SNAPSHOT_LOADS)
+    manifest = _manifest(spark, base)
+    release_whole_snapshots(spark, table_path(base, "hr_feed_lines"), manifest, root)
+    loaded = ensure_table(spark, f"{root}/loaded", SNAPSHOT_LOADS)
     taken = {r["snapshot_date"]: r["lines"] for r in loaded.groupBy("snapshot_date").agg(F.max("lines").alias("lines")).collect()}
-    for d, lines in complete_snapshots(spark, base, staged):
+    for d, lines, rows in _loadable(spark, root, manifest, _schema_of(spark, base, "hr_feed_lines")):
         latest = store.latest()
         last_date = latest.snapshot_date if latest else initial_date
         if taken.get(d) == lines or (last_date is not None and (d < last_date or (d == last_date and latest is None))):
@@ -190,7 +201,7 @@ def stream_feed_loads(spark: SparkSession, base: str, as_of=AS_OF, root: str | N
         if latest and d == last_date:
             base_info = store.get(latest.base_load_id) if latest.base_load_id else None
         state = state_from_load(store, base_info) if base_info else published_state(spark, base)
-        run_load(spark, store, state, feed_input(staged, d), base_load_id=base_info.load_id if base_info else None)
+        run_load(spark, store, state, feed_input(rows, d), base_load_id=base_info.load_id if base_info else None)
         spark.createDataFrame([(d, lines)], SNAPSHOT_LOADS).coalesce(1).write.mode("append").parquet(f"{root}/loaded")
     latest = store.latest()
     fact = state_from_load(store, latest).fact if latest else published_state(spark, base).fact

@@ -38,10 +38,11 @@ def read_partials(spark: SparkSession, root: str, schema: StructType) -> DataFra
     return parts.join(bounded_broadcast(chosen), ["batch", "token"], "left_semi").drop("batch", "token")
 
 
-def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_stream(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
     """Run ``handler(batch_df, batch_id)`` over everything available, then stop."""
     query = (
         stream.writeStream.foreachBatch(handler)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
