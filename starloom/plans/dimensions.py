@@ -17,6 +17,7 @@ that needs it fails its checks and publishes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -72,19 +73,24 @@ def _marks_frame(spark: SparkSession, marks: dict[str, int], saved_at=None) -> D
     return spark.createDataFrame(rows, MARK_SCHEMA)
 
 
-def _position_departments(staged: DataFrame, departments: DataFrame, dept_rows: int) -> DataFrame:
+def _position_departments(staged: DataFrame, departments: DataFrame, dept_rows: int, overrides: Mapping[str, int | str]) -> DataFrame:
     """Each title's department key, for titles whose rows give exactly one department.
 
+    An override is a fixed key, or the normalised name of a department whose key is looked up.
+
     Rows are reduced to distinct (title, department) pairs before the
     department lookup, so a hot department costs one partial aggregate.
     """
+    named = {title: to for title, to in overrides.items() if isinstance(to, str)}
+    fixed = {title: to for title, to in overrides.items() if title not in named}
+    title = member_key("position_desc")
     pairs = (
-        staged.select(member_key("position_desc").alias("member_key"), member_key("department_desc").alias("dept_key"))
+        staged.select(title.alias("member_key"), override_values(member_key("department_desc"), title, named).alias("dept_key"))
         .filter(F.col("member_key").isNotNull())
         .distinct()
     )
     dept_ids = departments.select(F.col("member_key").alias("dept_key"), F.col("member_id").alias("dept_id"))
-    dept = override_values(F.col("dept_id"), F.col("member_key"), DEPARTMENT_OVERRIDES).cast("smallint")
+    dept = override_values(F.col("dept_id"), F.col("member_key"), fixed).cast("smallint")
     resolved = pairs.join(bounded_broadcast(dept_ids, rows=dept_rows), "dept_key", "left").select(
         "member_key", dept.alias("dept_id")
     )
@@ -95,7 +101,7 @@ def _position_departments(staged: DataFrame, departments: DataFrame, dept_rows:
     return per_title.filter((F.col("values") == 1) & F.col("parent_id").isNotNull()).select("member_key", "parent_id")
 
 
-def _title_failures(staged: DataFrame) -> DataFrame:
+def _title_failures(staged: DataFrame, overrides: Mapping[str, int | str]) -> DataFrame:
     """Titles whose rows do not give exactly one known department.
 
     Decided on department keys before any key is issued: synced departments
@@ -103,7 +109,7 @@ def _title_failures(staged: DataFrame) -> DataFrame:
     all become the one override value.
     """
     title = member_key("position_desc")
-    dept = override_values(member_key("department_desc"), title, {t: t for t in DEPARTMENT_OVERRIDES})
+    dept = override_values(member_key("department_desc"), title, {t: t for t in overrides})
     pairs = staged.select(title.alias("key"), dept.alias("dept")).filter(F.col("key").isNotNull()).distinct()
     per_title = pairs.groupBy("key").agg(
         (F.count_distinct("dept") + F.max(F.col("dept").isNull().cast("int"))).alias("values"),
@@ -150,7 +156,9 @@ def _sync_situation(staged: DataFrame, current: DataFrame, old_mark: int) -> tup
     return members, failures, per_id
 
 
-def sync_dimensions(spark: SparkSession, state: WarehouseState, staged: DataFrame) -> DimensionSync:
+def sync_dimensions(
+    spark: SparkSession, state: WarehouseState, staged: DataFrame, overrides: Mapping[str, int | str] = DEPARTMENT_OVERRIDES
+) -> DimensionSync:
     """Sync every dimension of ``state`` with the typed snapshot ``staged``.
 
     Runs one small job to count incoming and new members per dimension (so
@@ -168,7 +176,7 @@ def sync_dimensions(spark: SparkSession, state: WarehouseState, staged: DataFram
     )
     old_marks = state.mark_values()
     situation, situation_failures, per_id = _sync_situation(staged, state.dimension("situation"), old_marks.get("situation", 0))
-    title_failures = _title_failures(staged)
+    title_failures = _title_failures(staged, overrides)
 
     # One job: incoming and new members per dimension, plus whether any title
     # or situation id breaks its rule.
@@ -199,7 +207,7 @@ def sync_dimensions(spark: SparkSession, state: WarehouseState, staged: DataFram
     generated = kept.unionByName(keyed)
 
     departments = generated.filter(F.col("dimension") == "department")
-    titles = _position_departments(staged, departments, counts.get("department", (0, 0))[0])
+    titles = _position_departments(staged, departments, counts.get("department", (0, 0))[0], overrides)
     start, end = _shift_times(F.col("member_key"))
     with_attrs = (
         generated.join(titles.withColumn("dimension", F.lit("position")), ["dimension", "member_key"], "left")
@@ -262,3 +270,11 @@ def sync_dimensions(spark: SparkSession, state: WarehouseState, staged: DataFram
     matched.unpersist()
     member_rows = {d: c[0] for d, c in counts.items()}
     return DimensionSync(members, failures, marks, stats, member_rows, failed)
+
+
+def overrides_by_name(state: WarehouseState, overrides: Mapping[str, int | str] = DEPARTMENT_OVERRIDES) -> dict[str, int | str]:
+    """``overrides`` with each key that ``state`` knows replaced by its department's name, so that they outlive the key."""
+    ids = [to for to in overrides.values() if not isinstance(to, str)]
+    known = state.dimension("department").filter(F.col("member_id").isin(ids)).select("member_id", member_key("member_desc").alias("key"))
+    names = {r.member_id: r.key for r in known.collect()}
+    return {title: names.get(to) or to for title, to in overrides.items()}

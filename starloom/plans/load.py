@@ -14,6 +14,7 @@ lookups are broadcasts of size-checked member lists.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -24,6 +25,7 @@ from starloom.operators.checks import check_foreign_key, check_primary_key, chec
 from starloom.plans.dimensions import DimensionSync, sync_dimensions
 from starloom.plans.fact import employee_actions, fact_source_rows, fact_view
 from starloom.plans.model import (
+    DEPARTMENT_OVERRIDES,
     DIMENSION_NAMES,
     DIMENSIONS,
     FIELD_COUNT,
@@ -55,6 +57,7 @@ class SnapshotInput:
     """One snapshot as staged text rows, with its feed rejects if it came as lines.
 
     An empty snapshot fails its load unless ``allow_empty`` says that it is meant.
+    ``overrides`` sends titles to a fixed department, by key or by name.
     """
 
     staged: DataFrame
@@ -64,6 +67,7 @@ class SnapshotInput:
     files: DataFrame | None = None
     source_path: str | None = None
     allow_empty: bool = False
+    overrides: Mapping[str, int | str] = field(default_factory=lambda: DEPARTMENT_OVERRIDES)
 
 
 def staged_input(staged_rows: DataFrame, snapshot_date, allow_empty: bool = False) -> SnapshotInput:
@@ -114,7 +118,7 @@ class SnapshotLoad:
         self.state = state
         self.snap = snap
         self.typed = typed(snap.staged).persist(StorageLevel.MEMORY_AND_DISK)
-        self.sync: DimensionSync = sync_dimensions(spark, state, self.typed)
+        self.sync: DimensionSync = sync_dimensions(spark, state, self.typed, snap.overrides)
         self.fact_source = fact_source_rows(self.typed, self.sync).persist(StorageLevel.MEMORY_AND_DISK)
 
     # -- checks ------------------------------------------------------------

@@ -1,4 +1,7 @@
-"""Workforce reports over the published warehouse.
+"""Workforce reports over a published warehouse.
+
+``base`` is the folder of the ``wh_`` tables, a warehouse root that loads were
+published to, or the folder of one such load, old ones included.
 
 Every report counts distinct emp_ids, so repeated fact rows count once.
 Descriptions come from the dimension members by a left join on the key;
@@ -10,6 +13,7 @@ is read once per report with only the columns the report needs.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +23,14 @@ from starloom.functions.text import reason_key
 from starloom.operators.sizing import bounded_broadcast
 from starloom.plans.fact import fact_view
 from starloom.plans.state import published_state
-from starloom.sources.tables import read_table
+from starloom.sources.store import LoadStore
 
 AS_OF = dt.date(2022, 11, 18)
 
 
 def _members(spark: SparkSession, base: str, dimension: str, **renames: str) -> DataFrame:
     m = (
-        read_table(spark, base, "wh_dimension_members")
+        published_state(spark, base).members
         .filter(F.col("dimension") == dimension)
         .dropDuplicates(["member_id"])
     )
@@ -202,3 +206,56 @@ def implausible_employee_dates(spark: SparkSession, base: str, as_of=AS_OF) -> D
         .select("emp_id", "issue", "birth_date", "hire_date", "termination_date")
     )
 
+
+
+def labelled_employees(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Every published employee with labels instead of keys, and the computed columns."""
+    v = _view(spark, base, as_of)
+    lookups = {
+        "position": {"position_desc": "member_desc", "_own_department": "parent_id"},
+        "department": {"department_desc": "member_desc"},
+        "shift": {"shift_desc": "member_desc", "shift_start_time": "start_time", "shift_end_time": "end_time"},
+        "contract_type": {"contract_type_desc": "member_desc"},
+        "marital_status": {"marital_status_desc": "member_desc"},
+        "citizenship": {"citizenship_desc": "member_desc"},
+        "race": {"race_desc": "member_desc"},
+        "situation": {"situation_desc": "member_desc"},
+    }
+    for name, columns in lookups.items():
+        v = v.join(_members(spark, base, name, **{f"{name}_id": "member_id"}, **columns), f"{name}_id", "left")
+    own = _members(spark, base, "department", _own_department="member_id", position_department_desc="member_desc")
+    return v.join(own, "_own_department", "left").select(
+        "emp_id", "name", "sex", "birth_date", "salary", "hire_date", "termination_date", "termination_reason",
+        "position_desc", "position_department_desc", "department_desc", "shift_desc", "shift_start_time", "shift_end_time",
+        "contract_type_desc", "marital_status_desc", "citizenship_desc", "race_desc", "situation_desc",
+        "retention_days", "age", "age_group", "retention_days_group", "bad_hiring",
+    )
+
+
+def headcount_by_load(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Per load ever published below ``root`` and department: employees, those still employed, and bad hires.
+
+    Each load is read from its own tables, so later loads never change its
+    rows. A department without employees has a row as long as it is a member.
+    """
+    store = LoadStore(spark, root)
+    rows = []
+    for folder, date in [(r.folder, r.snapshot_date) for r in store.markers().select("folder", "snapshot_date").collect()]:
+        v = _view(spark, folder, as_of)
+
+        def ids(condition):
+            return F.count_distinct(F.when(condition, F.col("emp_id")))
+
+        counts = v.groupBy("department_id").agg(
+            F.count_distinct("emp_id").alias("employees"),
+            ids(is_still_employed("termination_date")).alias("still_employed"),
+            ids(F.col("bad_hiring") == 1).alias("bad_hires"),
+        )
+        depts = _members(spark, folder, "department", department_id="member_id", department_desc="member_desc")
+        rows.append(depts.join(counts, "department_id", "full_outer").select(
+            F.lit(date).alias("snapshot_date"), "department_id", "department_desc",
+            *[F.coalesce(c, F.lit(0)).alias(c) for c in ("employees", "still_employed", "bad_hires")],
+        ))
+    if not rows:
+        return spark.createDataFrame([], "snapshot_date date, department_id smallint, department_desc string, employees bigint, still_employed bigint, bad_hires bigint")
+    return reduce(DataFrame.unionByName, rows)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans.model import DIMENSION_NAMES, FACT_COLUMNS, FACT_SCHEMA, KEY_MAX, MARK_SCHEMA, MEMBER_SCHEMA
-from starloom.sources.store import LoadInfo, LoadStore
+from starloom.sources.store import LoadInfo, LoadStore, published_load
 from starloom.sources.tables import read_table
 
 MEMBERS_TABLE = "dimension_members"
@@ -47,7 +47,14 @@ def _conform(df: DataFrame, schema) -> DataFrame:
 
 
 def published_state(spark: SparkSession, base: str) -> WarehouseState:
-    """The state the last good load published, from the ``wh_`` tables under ``base``."""
+    """The published warehouse at ``base``.
+
+    That is the newest load below ``base`` if loads were published there, the
+    load itself if ``base`` is a load's folder, and the ``wh_`` tables otherwise.
+    """
+    info = published_load(spark, base)
+    if info:
+        return state_from_load(LoadStore(spark, base), info)
     members = _conform(read_table(spark, base, "wh_dimension_members"), MEMBER_SCHEMA).dropDuplicates(
         ["dimension", "member_id"]
     )

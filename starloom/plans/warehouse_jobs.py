@@ -8,16 +8,20 @@ publish write load folders under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.convert import parse_emp_id
+from starloom.functions.text import norm
 from starloom.operators.checks import check_delete_restrict as restrict_deletes
 from starloom.operators.checks import check_primary_key
+from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.members import distinct_members, lookup_existing_keys as attach_existing_keys
 from starloom.operators.merge import merge_delete_missing as delete_missing
 from starloom.operators.merge import merge_insert, merge_update_all, merge_update_changed
+from starloom.plans.dimensions import overrides_by_name
 from starloom.plans.fact import changed_employee_columns, employee_actions, fact_view, merge_fact
 from starloom.plans.load import (
     SnapshotLoad,
@@ -30,6 +34,7 @@ from starloom.plans.load import (
     staged_input,
 )
 from starloom.plans.model import BY_NAME, DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA
+from starloom.plans.reports import headcount_by_load
 from starloom.plans.staging import coerce_types, column_bounds, conversion_failures as failures_of, merge_cardinality
 from starloom.plans.staging import required_keys, typed
 from starloom.plans.state import FACT_TABLE, MARKS_TABLE, MEMBERS_TABLE, WarehouseState, empty_state, published_state, state_from_load
@@ -169,6 +174,60 @@ def load_history_report(spark: SparkSession, base: str, root: str | None = None)
     return load_history(LoadStore(spark, root))
 
 
+def published_history_report(spark: SparkSession, base: str, as_of=AS_OF, root: str | None = None) -> DataFrame:
+    """After a replay of all snapshots: headcount and bad hires per department in every load it published."""
+    root = root or shared_folder(spark, "replay")
+    replay_snapshot_history(spark, base, root)
+    return headcount_by_load(spark, root, as_of)
+
+
+def reload_after_empty_load(spark: SparkSession, base: str, snapshot_date="2022-11-18", root: str | None = None) -> DataFrame:
+    """Retire everyone by an empty load, load a delivered snapshot again, and list its members with their retired keys.
+
+    Titles with a fixed department follow that department to its new key.
+    A reload that fails gives no rows.
+    """
+    store = _store(spark, "reload", root)
+    before = _current_state(spark, base, store)
+    nobody = staged_input(_staged(spark, base).limit(0), snapshot_date, allow_empty=True)
+    emptied = run_load(spark, store, before, nobody)
+    snap = replace(feed_input(_feed(spark, base), snapshot_date), overrides=overrides_by_name(before))
+    loaded = run_load(spark, store, emptied.state, snap, base_load_id=emptied.load_id)
+    members = loaded.state.members if loaded.status == "published" else before.members.limit(0)
+    retired = before.members.groupBy("dimension", norm("member_desc").alias("_key")).agg(F.min("member_id").alias("retired_id"))
+    keys = F.array(*[F.struct(F.lit(d.name).alias("dimension"), F.col(d.fact_key).alias("member_id")) for d in DIMENSIONS])
+    held = loaded.state.fact.select("emp_id", F.inline(keys)).groupBy("dimension", "member_id").agg(F.count("*").alias("employees"))
+    return (
+        members.withColumn("_key", norm("member_desc"))
+        .join(retired, ["dimension", "_key"], "left")
+        .join(held, ["dimension", "member_id"], "left")
+        .select("dimension", "member_id", "member_desc", "parent_id", "retired_id", F.coalesce("employees", F.lit(0)).alias("employees"))
+    )
+
+
+def self_numbered_situations(spark: SparkSession, base: str, snapshot_date="2021-01-01") -> DataFrame:
+    """Situations numbered by the warehouse, and the rows whose situation id from the file then names a wrong label.
+
+    This is what keying situations on the file's own ids avoids.
+    """
+    rows = typed(snapshot_rows(_staged(spark, base), snapshot_date))
+    new = distinct_members(rows, {"situation": "situation_desc"}).select("dimension", "member_key", "spelling")
+    marks = spark.createDataFrame([("situation", 0)], "dimension string, high_water smallint")
+    members = assign_surrogate_keys(new, ["member_key"], marks, "situation_id", partition_by=["dimension"]).select(
+        "situation_id", "member_key", F.col("spelling").alias("member_desc")
+    )
+    held = rows.groupBy(F.col("situation_id_value").alias("situation_id"), norm("situation_desc").alias("_key")).agg(F.count("*").alias("_rows"))
+    matches = F.coalesce(F.col("_key") == F.col("member_key"), F.lit(False))
+    return (
+        held.filter("situation_id is not null").join(members, "situation_id", "full_outer")
+        .groupBy("situation_id", "member_desc")
+        .agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("fact_rows"),
+            F.coalesce(F.sum(F.when(~matches, F.col("_rows"))), F.lit(0)).alias("mislabelled_rows"),
+        )
+    )
+
+
 def validate_snapshot(spark: SparkSession, base: str, source="staged", snapshot_date="2022-03-01") -> DataFrame:
     """Every check a load makes on one snapshot, publishing nothing."""
     snap = staged_input(_staged(spark, base), snapshot_date) if source == "staged" else feed_input(_feed(spark, base), snapshot_date)

@@ -66,6 +66,20 @@ class LoadInfo:
     base_load_id: int | None
 
 
+def _load_info(markers: DataFrame) -> LoadInfo | None:
+    """The load with the highest id among ``markers``."""
+    rows = markers.orderBy(F.col("load_id").desc()).limit(1).collect()
+    return LoadInfo(*[rows[0][c] for c in ("load_id", "folder", "snapshot_date", "source", "base_load_id")]) if rows else None
+
+
+def published_load(spark: SparkSession, path: str) -> LoadInfo | None:
+    """The newest load published below ``path``, or the one whose folder ``path`` is."""
+    path = path.rstrip("/")
+    if path.rsplit("/", 1)[-1].startswith("load-"):
+        return _load_info(read_if_present(lambda: spark.read.schema(MARKER_SCHEMA).json(f"{path}/{MARKER}"), MARKER_SCHEMA))
+    return LoadStore(spark, path).latest()
+
+
 class LoadStore:
     """Published loads under one root folder."""
 
@@ -82,18 +96,10 @@ class LoadStore:
 
     def latest(self) -> LoadInfo | None:
         """The published load with the highest id, or None before the first."""
-        rows = self.markers().orderBy(F.col("load_id").desc()).limit(1).collect()
-        if not rows:
-            return None
-        r = rows[0]
-        return LoadInfo(r.load_id, r.folder, r.snapshot_date, r.source, r.base_load_id)
+        return _load_info(self.markers())
 
     def get(self, load_id: int) -> LoadInfo | None:
-        rows = self.markers().filter(F.col("load_id") == load_id).limit(1).collect()
-        if not rows:
-            return None
-        r = rows[0]
-        return LoadInfo(r.load_id, r.folder, r.snapshot_date, r.source, r.base_load_id)
+        return _load_info(self.markers().filter(F.col("load_id") == load_id))
 
     def read(self, info: LoadInfo, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{info.folder}/{table}")
