@@ -26,6 +26,7 @@ from starloom.plans.state import published_state
 from starloom.sources.store import LoadStore
 
 AS_OF = dt.date(2022, 11, 18)
+HEADCOUNT_BY_LOAD = "snapshot_date date, department_id smallint, department_desc string, employees bigint, still_employed bigint, bad_hires bigint"
 
 
 def _members(spark: SparkSession, base: str, dimension: str, **renames: str) -> DataFrame:
@@ -238,24 +239,22 @@ def headcount_by_load(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     Each load is read from its own tables, so later loads never change its
     rows. A department without employees has a row as long as it is a member.
     """
-    store = LoadStore(spark, root)
-    rows = []
-    for folder, date in [(r.folder, r.snapshot_date) for r in store.markers().select("folder", "snapshot_date").collect()]:
-        v = _view(spark, folder, as_of)
-
-        def ids(condition):
-            return F.count_distinct(F.when(condition, F.col("emp_id")))
-
-        counts = v.groupBy("department_id").agg(
-            F.count_distinct("emp_id").alias("employees"),
-            ids(is_still_employed("termination_date")).alias("still_employed"),
-            ids(F.col("bad_hiring") == 1).alias("bad_hires"),
-        )
-        depts = _members(spark, folder, "department", department_id="member_id", department_desc="member_desc")
-        rows.append(depts.join(counts, "department_id", "full_outer").select(
-            F.lit(date).alias("snapshot_date"), "department_id", "department_desc",
-            *[F.coalesce(c, F.lit(0)).alias(c) for c in ("employees", "still_employed", "bad_hires")],
-        ))
-    if not rows:
-        return spark.createDataFrame([], "snapshot_date date, department_id smallint, department_desc string, employees bigint, still_employed bigint, bad_hires bigint")
-    return reduce(DataFrame.unionByName, rows)
+    loads = LoadStore(spark, root).markers().select("folder", "snapshot_date").collect()
+    if not loads:
+        return spark.createDataFrame([], HEADCOUNT_BY_LOAD)
+    states = [(F.lit(r.snapshot_date).alias("snapshot_date"), published_state(spark, r.folder)) for r in loads]
+    fact = reduce(DataFrame.unionByName, [fact_view(s.fact, as_of).select("department_id", "emp_id", "termination_date", "bad_hiring", date) for date, s in states])
+    departments = reduce(DataFrame.unionByName, [
+        s.dimension("department").select(date, F.col("member_id").alias("department_id"), F.col("member_desc").alias("department_desc"))
+        for date, s in states
+    ])
+
+    def ids(condition):
+        return F.count_distinct(F.when(condition, F.col("emp_id")))
+
+    counts = fact.groupBy("snapshot_date", "department_id").agg(
+        F.count_distinct("emp_id").alias("employees"),
+        ids(is_still_employed("termination_date")).alias("still_employed"),
+        ids(F.col("bad_hiring") == 1).alias("bad_hires"),
+    )
+    return departments.join(counts, ["snapshot_date", "department_id"], "full_outer").fillna(0, ["employees", "still_employed", "bad_hires"])

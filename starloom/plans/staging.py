@@ -117,6 +117,11 @@ def _too_wide() -> Column:
     )
 
 
+def misfits() -> Column:
+    """Names of the fields of a typed row that break a conversion rule, a width or a range."""
+    return F.array_union("failed_columns", F.transform(_too_wide(), lambda it: it["column_name"]))
+
+
 def _cardinality_rows() -> Column:
     """(check, key, value) triples for the three merge-cardinality checks.
 

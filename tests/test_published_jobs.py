@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starloom.functions.convert import parse_decimal_comma, parse_emp_id
-from starloom.plans import feed_jobs, history, warehouse_jobs
+from starloom.plans import feed_jobs, history, reports, warehouse_jobs
 from starloom.plans.state import FACT_TABLE, MARKS_TABLE, MEMBERS_TABLE
 from starloom.sources.feed import read_delimited, strip_cr
 from starloom.sources.store import LoadStore
@@ -129,3 +129,20 @@ def test_markers_tell_what_each_load_wrote(spark, sf0001, tmp_path):
         assert rows["employee"].high_water is None
     again = warehouse_jobs.load_history_report(spark, sf0001, root=root).collect()
     assert sorted(again) == sorted(report)
+
+
+def test_reports_answer_for_every_published_load(spark, sf0001, tmp_path):
+    root = str(tmp_path / "warehouse")
+    for date in ("2021-01-01", "2022-10-01"):
+        warehouse_jobs.load_staged_snapshot(spark, sf0001, snapshot_date=date, root=root)
+    report = reports.headcount_by_load(spark, root).collect()
+    for marker in LoadStore(spark, root).markers().collect():
+        own = {r.department_id: (r.department_desc, r.employees, r.bad_hires) for r in report if r.snapshot_date == marker.snapshot_date}
+        wanted = {}
+        for r in reports.headcount_by_department_retention(spark, marker.folder).collect():
+            _, employees, bad = wanted.get(r.department_id, (None, 0, 0))
+            wanted[r.department_id] = (r.department_desc, employees + r.employees, bad + r.bad_hires)
+        assert own == wanted and sum(n for _, n, _ in own.values()) == spark.read.parquet(f"{marker.folder}/{FACT_TABLE}").count()
+    newest = reports.headcount_by_department_retention(spark, root).collect()
+    assert sorted(newest, key=str) == sorted(reports.headcount_by_department_retention(spark, LoadStore(spark, root).latest().folder).collect(), key=str)
+    assert reports.headcount_by_load(spark, f"{root}/none").count() == 0
