@@ -96,7 +96,7 @@ class WordIds:
             words = set().union(*split)
             if len(self.known) > self.most:
                 self.known = {}
-            self._learn([w for w in words if w not in self.known])
+            self._learn(list(words.difference(self.known)))
             for own in split:
                 yield b"".join(map(self.known.__getitem__, own))
 
@@ -201,17 +201,16 @@ _INDIVIDUAL = "shard long, island int, best boolean, items array<long>, sizes ar
 
 
 def pack_shards(items: DataFrame, capacity: int, shards: int, islands: int = 3, epochs: int = 2, generations: int = 4, members: int = 4) -> DataFrame:
-    """``item``, ``sequence``, ``offset`` and ``used`` (of its sequence) for ``items`` (``item``, ``length``), each shard packed by itself."""
+    """``item``, ``sequence``, ``offset`` and ``used`` (of its sequence) for ``items`` (``item``, ``length``), each shard packed by itself.
+
+    Shards that best fit alone packs into the fewest possible sequences need no search.
+    """
 
     def epoch(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         shard, island = key
         rng = np.random.default_rng([int(shard), int(island)])
-        if "labels" in group:
-            names, sizes = np.asarray(group["items"].iloc[0]), np.asarray(group["sizes"].iloc[0])
-            population = [from_labels(sizes, capacity, np.asarray(x)) for x in group["labels"]]
-        else:
-            group = group.sort_values("item")
-            names, sizes, population = group["item"].to_numpy(), group["length"].to_numpy(), []
+        names, sizes = np.asarray(group["items"].iloc[0]), np.asarray(group["sizes"].iloc[0])
+        population = [from_labels(sizes, capacity, np.asarray(x)) for x in group["labels"]]
         found = evolve(sizes, capacity, population, generations, members, rng)
         rows = [(shard, island, i == 0, names, sizes.astype(np.int32), p.labels(), len(p.bins), p.worth()[1]) for i, p in enumerate(found)]
         return pd.DataFrame(rows, columns=["shard", "island", "best", "items", "sizes", "labels", "bins", "worth"])
@@ -227,11 +226,23 @@ def pack_shards(items: DataFrame, capacity: int, shards: int, islands: int = 3,
                 sequence = row.shard * (1 << 20) + labels[order]
                 yield pd.DataFrame({"item": np.asarray(row.items)[order], "sequence": sequence, "offset": offsets, "used": used[labels[order]]})
 
+    def first_fit(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("item")
+        names, sizes = group["item"].to_numpy(), group["length"].to_numpy()
+        p = evolve(sizes, capacity, [], 0, 1, np.random.default_rng(0))[0]
+        return pd.DataFrame([(key[0], 0, True, names, sizes.astype(np.int32), p.labels(), len(p.bins), p.worth()[1])], columns=["shard", "island", "best", "items", "sizes", "labels", "bins", "worth"])
+
     dealt = items.withColumn("shard", F.pmod(F.xxhash64("item"), F.lit(shards)))
-    state = dealt.withColumn("island", F.explode(F.array(*map(F.lit, range(islands))))).groupBy("shard", "island").applyInPandas(epoch, _INDIVIDUAL)
+    start = checkpointed(dealt.groupBy("shard").applyInPandas(first_fit, _INDIVIDUAL))
+    least = F.ceil(F.aggregate("sizes", F.lit(0).cast("long"), lambda total, size: total + size) / capacity)
+    state, best_possible = start.filter(F.col("bins") > least), start.filter(F.col("bins") <= least)
+    if state.isEmpty():
+        return best_possible.mapInPandas(lay_out, "item long, sequence long, offset long, used long")
+    state = state.withColumn("island", F.explode(F.array(*map(F.lit, range(islands))))).groupBy("shard", "island").applyInPandas(epoch, _INDIVIDUAL)
     for _ in range(epochs - 1):
         homes = F.when(F.col("best"), F.array("island", ((F.col("island") + 1) % islands).cast("int"))).otherwise(F.array("island"))
         state = state.withColumn("island", F.explode(homes)).groupBy("shard", "island").applyInPandas(epoch, _INDIVIDUAL)
+    state = state.unionByName(best_possible)
     winner = F.max_by(F.struct("items", "sizes", "labels"), F.struct(-F.col("bins"), F.col("worth"), -F.col("island")))
     best = state.filter("best").groupBy("shard").agg(winner.alias("w")).select("shard", "w.*")
     return best.mapInPandas(lay_out, "item long, sequence long, offset long, used long")

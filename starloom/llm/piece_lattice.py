@@ -14,6 +14,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import add
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +28,12 @@ from starloom.llm.frames import by_bytes
 SPACE = "▁"
 #: Spaces and the characters up to the next space; no piece reaches from a character to a later space.
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: The same for models whose pieces don't join a line feed to anything.
+_WORD_IN_LINE = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 
 #: Characters whose edges are sorted together; a longer word is taken alone.
-RUN_CHARS = 1 << 17
+RUN_CHARS = 1 << 15
 #: From this length on, joins that cannot disturb each other are made in one step.
 LONG_WORD = 64
 #: What an entry of the word memory takes besides its text and ids.
@@ -62,7 +66,7 @@ class Pieces:
     The memory of words is emptied when it holds ``most`` bytes.
     """
 
-    def __init__(self, path: str, most: int = 48 << 20) -> None:
+    def __init__(self, path: str, most: int = 96 << 20) -> None:
         model = SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
         self.most, self.held, self.known = most, 0, {}
@@ -74,6 +78,9 @@ class Pieces:
         if any(re.search(f"[^{SPACE}]{SPACE}", names[i]) for i in plain):
             raise ValueError("a piece of this model reaches from one word into the next")
         self.longer = np.array([i for i in plain if len(names[i]) > 1], dtype=np.int32)
+        #: Neighbouring characters of some piece; no piece crosses any other place.
+        self.together = {names[i][k : k + 2] for i in plain for k in range(len(names[i]) - 1)}
+        self.word = _WORD if any("\n" in pair for pair in self.together) else _WORD_IN_LINE
         self.width = max([len(names[i]) for i in plain], default=1)
         self.lengths = np.array([len(names[i]) for i in self.longer], dtype=np.int64)
         self.scores = np.array([model.get_score(int(i)) for i in self.longer])
@@ -166,12 +173,20 @@ class Pieces:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers."""
-        split = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        split = [self.word.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if self.held > self.most:
             self.known, self.held = {}, 0
-        fresh = list({w for words in split for w in words if w not in self.known})
-        for run in by_bytes(fresh, RUN_CHARS):
+        fresh = list(set().union(*split).difference(self.known))
+        stems = [w.rstrip(punctuation) for w in fresh]  # punctuation after a word is encoded by itself if no piece joins them
+        stems = [s if s and len(s) < len(w) and w[len(s) - 1 : len(s) + 1] not in self.together else w for s, w in zip(stems, fresh, strict=True)]
+        tails = [w[len(s) :] for s, w in zip(stems, fresh, strict=True)]
+        parts = list(set(stems).union(tails).difference(self.known, [""]))
+        for run in by_bytes(parts, RUN_CHARS):
             self._learn(run)
+        self.known[""] = b""
+        get = self.known.__getitem__
+        self.known.update(zip(fresh, list(map(add, map(get, stems), map(get, tails))), strict=True))
+        self.held += _ENTRY_BYTES * (len(fresh) - len(parts)) if len(fresh) > len(parts) else 0
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
