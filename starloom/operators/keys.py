@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -54,6 +54,22 @@ def rank_globally(df: DataFrame, order_by: Sequence[str], name: str = "rank", nu
     )
 
 
+def running_total(df: DataFrame, order_by: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Sum of ``value`` over all rows up to each one in ``order_by`` order, without a one-task window.
+
+    Like ``rank_globally``, it sums within ranges of the order and adds what
+    all earlier ranges hold; ``order_by`` must be unique.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = df.withColumn("_value", value).repartitionByRange(n, *order_by).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranges.groupBy("_pid").agg(F.sum("_value").alias("_sum"))
+    offsets = sums.select("_pid", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_pid").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranges.withColumn(name, F.sum("_value").over(within)).join(F.broadcast(offsets), "_pid")
+    return summed.withColumn(name, F.col(name) + F.col("_offset")).drop("_pid", "_value", "_offset")
+
+
 def assign_surrogate_keys(
     new_rows: DataFrame,
     order_by: Sequence[str],

@@ -44,7 +44,7 @@ from starloom.plans.state import (
     state_from_load,
 )
 from starloom.sources.feed import accepted_rows, classify_lines, file_summary, rejected_lines
-from starloom.sources.store import LoadStore
+from starloom.sources.store import LoadInfo, LoadStore
 from starloom.sources.tables import as_date, snapshot_rows
 
 VIOLATION_COLUMNS = ["check", "subject", "key", "occurrences"]
@@ -267,6 +267,22 @@ def _check_and_publish(plan, store, state, snap, base_load_id, count_actions, lo
     )
 
 
+def restore_load(store: LoadStore, load_id: int) -> LoadInfo:
+    """Make the tables of an earlier load current again, as a new load; what was published since stays for audits.
+
+    The newest high-water marks are kept, so no key issued since is issued again.
+    """
+    newest, wanted = store.latest(), store.get(load_id)
+    if wanted is None:
+        raise ValueError(f"load {load_id} was never published in {store.root}")
+    tables = {
+        MEMBERS_TABLE: store.read(wanted, MEMBERS_TABLE),
+        MARKS_TABLE: store.read(newest, MARKS_TABLE),
+        FACT_TABLE: store.read(wanted, FACT_TABLE),
+    }
+    return store.publish(tables, wanted.snapshot_date, "restored", base_load_id=load_id, measures=load_measures())
+
+
 def load_measures() -> dict[str, list[Column]]:
     """What a load's marker records: rows per dimension and in the fact, and the marks."""
     of = {d: F.col("dimension") == d for d in DIMENSION_NAMES}

@@ -29,6 +29,7 @@ from starloom.plans.load import (
     feed_input,
     load_and_view,
     load_history,
+    restore_load,
     run_load,
     snapshot_dates,
     staged_input,
@@ -193,15 +194,42 @@ def reload_after_empty_load(spark: SparkSession, base: str, snapshot_date="2022-
     emptied = run_load(spark, store, before, nobody)
     snap = replace(feed_input(_feed(spark, base), snapshot_date), overrides=overrides_by_name(before))
     loaded = run_load(spark, store, emptied.state, snap, base_load_id=emptied.load_id)
-    members = loaded.state.members if loaded.status == "published" else before.members.limit(0)
-    retired = before.members.groupBy("dimension", norm("member_desc").alias("_key")).agg(F.min("member_id").alias("retired_id"))
-    keys = F.array(*[F.struct(F.lit(d.name).alias("dimension"), F.col(d.fact_key).alias("member_id")) for d in DIMENSIONS])
-    held = loaded.state.fact.select("emp_id", F.inline(keys)).groupBy("dimension", "member_id").agg(F.count("*").alias("employees"))
+    members = _members_and_earlier_keys(loaded.state, before, "retired_id")
+    return members if loaded.status == "published" else members.limit(0)
+
+
+def undo_published_load(
+    spark: SparkSession, base: str, kept="2021-01-01", undone="2022-02-01", following="2022-04-01", root: str | None = None
+) -> DataFrame:
+    """Load two snapshots, undo the second, load a third, and list its members with the keys that the undone load gave them.
+
+    The third load builds on the first, but issues no key of the undone one.
+    If any load fails, there are no rows.
+    """
+    store = _store(spark, "undo", root)
+    latest = store.latest()
+    state = state_from_load(store, latest) if latest else empty_state(spark)
+    first = run_load(spark, store, state, staged_input(_staged(spark, base), kept))
+    second = run_load(spark, store, first.state, staged_input(_staged(spark, base), undone), base_load_id=first.load_id)
+    if first.load_id is None or second.load_id is None:
+        return _members_and_earlier_keys(second.state, second.state, "undone_id").limit(0)
+    restored = restore_load(store, first.load_id)
+    snap = staged_input(_staged(spark, base), following)
+    third = run_load(spark, store, state_from_load(store, restored), snap, base_load_id=restored.load_id)
+    members = _members_and_earlier_keys(third.state, second.state, "undone_id")
+    return members if third.status == "published" else members.limit(0)
+
+
+def _members_and_earlier_keys(state: WarehouseState, earlier: WarehouseState, name: str) -> DataFrame:
+    """Every member with the key it had in ``earlier`` (column ``name``) and the number of employees who hold it."""
+    keys = earlier.members.groupBy("dimension", norm("member_desc").alias("_key")).agg(F.min("member_id").alias(name))
+    columns = F.array(*[F.struct(F.lit(d.name).alias("dimension"), F.col(d.fact_key).alias("member_id")) for d in DIMENSIONS])
+    held = state.fact.select("emp_id", F.inline(columns)).groupBy("dimension", "member_id").agg(F.count("*").alias("employees"))
     return (
-        members.withColumn("_key", norm("member_desc"))
-        .join(retired, ["dimension", "_key"], "left")
+        state.members.withColumn("_key", norm("member_desc"))
+        .join(keys, ["dimension", "_key"], "left")
         .join(held, ["dimension", "member_id"], "left")
-        .select("dimension", "member_id", "member_desc", "parent_id", "retired_id", F.coalesce("employees", F.lit(0)).alias("employees"))
+        .select("dimension", "member_id", "member_desc", "parent_id", name, F.coalesce("employees", F.lit(0)).alias("employees"))
     )
 
 
