@@ -46,6 +46,16 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return found + [(*m.span(), "hex") for m in _HEX.finditer(text)]
 
 
+def with_overlaps(words: Iterator[re.Match], spans: list[tuple[int, int, str]]) -> Iterator[tuple[re.Match, bool]]:
+    """Each word, in order, and whether a span overlaps it; both lists are walked once."""
+    spans, at, reach = sorted(spans), 0, 0
+    for word in words:
+        while at < len(spans) and spans[at][0] < word.end():
+            reach = max(reach, spans[at][1])
+            at += 1
+        yield word, reach > word.start()
+
+
 def transitions(word: str) -> np.ndarray:
     """Codes of the character pairs of an ASCII word."""
     codes = _CODE[np.frombuffer(word.encode("latin-1", "replace"), dtype=np.uint8)]
@@ -67,10 +77,9 @@ class SecretModel:
         """Pattern spans, then random-looking words that touch none of them; in order of start and kind."""
         base = pattern_spans(text)
         more = []
-        for m in _WORD.finditer(text):
-            start, end = m.span()
-            if not any(a < end and start < b for a, b, _ in base) and self.score(m[0]) > self.threshold:
-                more.append((start, end, "random"))
+        for m, known in with_overlaps(_WORD.finditer(text), base):
+            if not known and self.score(m[0]) > self.threshold:
+                more.append((*m.span(), "random"))
         return sorted(base + more, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
@@ -88,10 +97,7 @@ def labelled_strings(docs: DataFrame, text_col: str = "text", sample_rows: int =
         seen = np.zeros((2, _STATES * _STATES), dtype=np.int64)
         for batch in batches:
             for text in batch["text"].dropna():
-                spans = pattern_spans(text)
-                for m in _LEARN.finditer(text):
-                    start, end = m.span()
-                    secret = any(a < end and start < b for a, b, _ in spans)
+                for m, secret in with_overlaps(_LEARN.finditer(text), pattern_spans(text)):
                     np.add.at(seen[int(secret)], transitions(m[0]), 1)
         label, pair = seen.nonzero()
         yield pd.DataFrame({"secret": label == 1, "pair": pair, "n": seen[label, pair]})
