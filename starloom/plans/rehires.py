@@ -22,12 +22,6 @@ SAME_PERSON = ["birth_date", "words"]
 TIME = ["day", "is_exit", "tie"]
 
 
-def consistent_people(fact: DataFrame) -> DataFrame:
-    """One row for each employee id whose rows are all equal."""
-    rows = fact.distinct()
-    return rows.join(rows.groupBy("emp_id").count().filter("count = 1"), "emp_id", "left_semi")
-
-
 def _events(people: DataFrame) -> DataFrame:
     """A hire, and an exit if there is one, for each person with a name and a birth date."""
     words = F.array_sort(F.filter(F.split(nfc(F.lower("name")), "[ ,]"), lambda w: w != ""))

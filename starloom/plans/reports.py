@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from starloom.functions.measures import is_leaver, is_still_employed
 from starloom.functions.text import reason_key
 from starloom.operators.sizing import bounded_broadcast
-from starloom.plans.fact import fact_view
+from starloom.plans.anonymity import blank_rare_details
+from starloom.plans.fact import consistent_people, fact_view
 from starloom.plans.state import published_state
 from starloom.sources.store import LoadStore
 
@@ -233,6 +234,21 @@ def labelled_employees(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame
     )
 
 
+def release_anonymous_workforce(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """People without names or ids, each with the same shown details as at least nine others.
+
+    Details are blanked as ``*`` where they would single someone out; who
+    stays too rare is left out, as are ids with contradicting rows.
+    """
+    people = fact_view(consistent_people(published_state(spark, base).fact), as_of)
+    for name in ("department", "race", "marital_status", "citizenship"):
+        people = people.join(_members(spark, base, name, **{f"{name}_id": "member_id", f"{name}_desc": "member_desc"}), f"{name}_id", "left")
+    order = ["citizenship_desc", "marital_status_desc", "race_desc", "sex", "age_group", "department_desc"]
+    return blank_rare_details(people, order).select(
+        "department_desc", "age_group", "sex", "race_desc", "marital_status_desc", "citizenship_desc", "retention_days_group", "bad_hiring"
+    )
+
+
 def headcount_by_load(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Per load ever published below ``root`` and department: employees, those still employed, and bad hires.
 

@@ -1,4 +1,4 @@
-"""Misspelt members and returning people equal plain searches over all pairs, on made-up rows."""
+"""Misspelt members, returning people and blanked details equal plain searches over all pairs, on made-up rows."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ import datetime as dt
 import random
 from collections import Counter
 
+from starloom.plans.anonymity import blank_rare_details
+from starloom.plans.fact import consistent_people
 from starloom.plans.member_merges import suggest_member_merges
 from starloom.plans.model import DIMENSIONS
-from starloom.plans.rehires import consistent_people, rehired_pairs
+from starloom.plans.rehires import rehired_pairs
 
 
 def edits(a: str, b: str) -> int:
@@ -95,3 +97,10 @@ def test_no_people_and_contradicting_rows(spark):
     jane = (1, "Jane", None, None, None)
     rows = spark.createDataFrame([jane, jane, (2, "A", None, None, None), (2, "B", None, None, None)], PEOPLE)
     assert [r.emp_id for r in consistent_people(rows).collect()] == [1]
+
+
+def test_details_are_blanked_until_enough_people_share_them(spark):
+    rows = [("a", None, "x")] * 3 + [("a", "q", "x")] * 2 + [("a", "q", "y")] + [("b", "q", "y"), ("b", None, "y")]
+    frame = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id int, one string, two string, three string")
+    found = {r.id: tuple(r)[1:] for r in blank_rare_details(frame, ["three", "two"], ["one"], least=3).select("id", "one", "two", "three").collect()}
+    assert found == {0: rows[0], 1: rows[0], 2: rows[0], **{i: ("a", "q", "*") for i in (3, 4, 5)}}  # the last two stay too rare
