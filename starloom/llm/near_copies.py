@@ -290,11 +290,11 @@ def drop_near_copies(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id"
     per_text = classes.groupBy("class_hash", "text_hash", F.col(id_col).alias("_id")).agg(F.count("*").alias("_n"))
     first = F.min_by(F.struct("text_hash", "_id", "_n"), F.struct(F.col("_id").isNull(), "_id", "text_hash"))
     kept = checkpointed(per_text.groupBy("class_hash").agg(first.alias("k")).select(F.col("k.text_hash").alias("_node"), "k._id", "k._n"))
-    rows = docs.withColumn("_node", F.xxhash64(text_col))
 
     def those(of: DataFrame) -> DataFrame:
-        return rows.join(of.withColumnRenamed("_node", "_kept"), (F.col("_node") == F.col("_kept")) & F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
+        same = (F.xxhash64(f"d.{text_col}") == F.col("k._node")) & F.col(f"d.{id_col}").eqNullSafe(F.col("k._id"))
+        return docs.alias("d").join(of.alias("k"), same, "left_semi")
 
-    out = docs.filter(F.col(text_col).isNull()).unionByName(those(kept.filter("_n = 1")).drop("_node"))
+    out = docs.filter(F.col(text_col).isNull()).unionByName(those(kept.filter("_n = 1")))
     repeated = kept.filter("_n > 1")
-    return out if repeated.isEmpty() else out.unionByName(those(repeated).dropDuplicates(["_node"]).drop("_node"))
+    return out if repeated.isEmpty() else out.unionByName(those(repeated).dropDuplicates([id_col, text_col]))
