@@ -122,6 +122,11 @@ def misfits() -> Column:
     return F.array_union("failed_columns", F.transform(_too_wide(), lambda it: it["column_name"]))
 
 
+def faults() -> Column:
+    """Names of the fields of a typed row that keep it out of the fact: ``misfits`` and missing keys."""
+    return F.array_union(misfits(), _missing())
+
+
 def _cardinality_rows() -> Column:
     """(check, key, value) triples for the three merge-cardinality checks.
 

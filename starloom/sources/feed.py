@@ -61,18 +61,19 @@ def classify_lines(lines: DataFrame, field_count: int, max_width: int, sep: str
     )
 
 
+def named_fields(field_names: Sequence[str]) -> list[Column]:
+    """The fields of a classified line by name; empty or absent means NULL."""
+    fields = [(name, F.get("fields", F.lit(i))) for i, name in enumerate(field_names)]
+    return [F.when(value != "", value).alias(name) for name, value in fields]
+
+
 def accepted_rows(
     classified: DataFrame,
     field_names: Sequence[str],
     keep: Sequence[str] = ("source_file", "snapshot_date", "line_no"),
 ) -> DataFrame:
     """Accepted lines as named text fields, bound by position; empty means NULL."""
-    def field(i: int) -> Column:
-        v = F.col("fields")[i]
-        return F.when(v != "", v)
-    return classified.filter(F.col("kind") == "data").select(
-        *keep, *[field(i).alias(name) for i, name in enumerate(field_names)]
-    )
+    return classified.filter(F.col("kind") == "data").select(*keep, *named_fields(field_names))
 
 
 def rejected_lines(classified: DataFrame, max_rejects: int) -> DataFrame:
