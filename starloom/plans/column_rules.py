@@ -1,15 +1,19 @@
 """Which columns of a snapshot determine others, and the rows that break these rules.
 
-Values are compared as hashes of their normalised text. Rows are counted once
-for every combination of three columns, which partial aggregation shrinks to
-the few value combinations that occur; the counts of all rules with one or
-two determining columns follow from these.
+Values are compared as hashes of their normalised text. Equal rows are first
+counted once, then every two or three columns that a rule may concern; all
+rules among the same columns follow from one count. Columns with many
+different values, such as titles, keep most rows apart, so the other columns
+are counted from rows that were summed up without them. Rules of two
+determining columns are only looked at where neither of the two is enough.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from itertools import combinations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,36 +29,73 @@ COLUMNS = [
 RULE = ["snapshot_date", "determinant_1", "determinant_2", "dependent"]
 #: Largest share of the counted rows that may break a rule.
 TOLERANCE = 0.05
+#: Most usual values to broadcast; each is a date and three numbers.
+USUAL_ROWS = 1_000_000
 
 
-def _hashed(rows: DataFrame, columns: list[str]) -> DataFrame:
-    return rows.select("snapshot_date", *[F.xxhash64(F.coalesce(norm(c), F.lit(""))).alias(c) for c in columns])
+def _hashes(columns: list[str]) -> list[Column]:
+    return [F.xxhash64(F.coalesce(norm(c), F.lit(""))).alias(c) for c in columns]
 
 
-def _rules(columns: list[str]) -> list[tuple[str, str | None, str]]:
-    """Every pair or single column with every other column as its dependent."""
-    single = [(a, None, c) for a in columns for c in columns if a != c]
-    return single + [(a, b, c) for a, b in combinations(columns, 2) for c in columns if c not in (a, b)]
+def _rules(columns: int) -> list[tuple[int, int | None, int]]:
+    """Every column and every pair of columns with every other column as its dependent, by place."""
+    places = range(columns)
+    single = [(a, None, c) for a in places for c in places if a != c]
+    return single + [(a, b, c) for a, b in combinations(places, 2) for c in places if c not in (a, b)]
 
 
-def _unfolded(counts: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows per rule, determining values (``key``) and dependent value, from the counts of three columns each."""
+def _equal_rows(rows: DataFrame, columns: list[str]) -> tuple[DataFrame, dict[int, set[int]]]:
+    """Per snapshot and array of ``values`` the number of rows (``n``), and which places each set of counts has.
 
-    def entry(a: str, b: str | None, c: str, values: dict[str, Column]) -> Column:
-        key = F.xxhash64(values[a], values[b]) if b else values[a]
-        named = {"determinant_1": F.lit(a), "determinant_2": F.lit(b).cast("string"), "dependent": F.lit(c), "key": key, "value": values[c]}
-        return F.struct(*[v.alias(k) for k, v in named.items()])
-
-    groups = None
-    for i, three in enumerate(combinations(columns, 3)):
-        values = dict(zip(three, (F.col("a"), F.col("b"), F.col("c")), strict=True))
-        rules = [(*[x for x in three if x != c], c) for c in three]
-        for a, c in combinations(three, 2):  # two columns alone are counted in the first triple that has both
-            if next(x for x in columns if x not in (a, c)) == next(x for x in three if x not in (a, c)):
-                rules += [(a, None, c), (c, None, a)]
-        chosen = F.array(*[entry(*rule, values) for rule in rules])
-        groups = F.when(F.col("three") == i, chosen) if groups is None else groups.when(F.col("three") == i, chosen)
-    return counts.select("snapshot_date", "n", F.inline(groups))
+    One set (``counted``) has all columns, the next lacks the one with most
+    values, the last lacks the two with most.
+    """
+    sizes = rows.agg(*[F.approx_count_distinct(c).alias(c) for c in columns]).first()
+    widest = sorted(range(len(columns)), key=lambda p: -sizes[p])
+    places = [set(widest[left_out:]) for left_out in range(3)]
+    sets = [["snapshot_date", *[columns[p] for p in sorted(of)]] for of in places]
+    hashed = rows.select("snapshot_date", *_hashes(columns)).groupingSets(sets, "snapshot_date", *columns)
+    counts = hashed.agg(F.grouping_id().cast("int").alias("counted"), F.count("*").alias("n"))
+    ids = [sum(2 ** (len(columns) - 1 - p) for p in range(len(columns)) if p not in of) for of in places]
+    return counts.select("snapshot_date", "counted", "n", F.array(*columns).alias("values")), dict(zip(ids, places, strict=True))
+
+
+def _usual_values(
+    counts: DataFrame, counted: dict[int, set[int]], rules: list[tuple[int, int | None, int]], wanted: dict[dt.date, list[int]]
+) -> DataFrame:
+    """Per snapshot, rule and determining values (``key``) on two rows or more: their rows and the most frequent dependent value.
+
+    ``counts`` and ``counted`` come from ``_equal_rows``; ``wanted`` has the
+    numbers of the rules to look at in each snapshot.
+    """
+    spark = counts.sparkSession
+    among = {r: tuple(sorted(p for p in rules[r] if p is not None)) for r in {r for numbers in wanted.values() for r in numbers}}
+    number = {places: i for i, places in enumerate(sorted(set(among.values())))}
+    smallest = {places: min((c for c in counted if counted[c] >= set(places)), key=lambda c: len(counted[c])) for places in number}
+    groups = [
+        (d, c, [(number[g], *g, *[None] * (3 - len(g))) for g in sorted({among[r] for r in numbers}) if smallest[g] == c])
+        for d, numbers in wanted.items() for c in counted
+    ]
+    groups = spark.createDataFrame(groups, "snapshot_date date, counted int, groups array<struct<columns int, i int, j int, k int>>")
+    asked = [(d, number[among[r]], among[r].index(rules[r][2]), r) for d, numbers in wanted.items() for r in numbers]
+    asked = spark.createDataFrame(asked, "snapshot_date date, columns int, dependent int, rule int")
+
+    together = (
+        counts.join(F.broadcast(groups), ["snapshot_date", "counted"]).select("snapshot_date", "n", "values", F.inline("groups"))
+        .groupBy("snapshot_date", "columns", *[F.get("values", F.col(place)).alias(v) for place, v in zip("ijk", "abc", strict=True)])
+        .agg(F.sum("n").alias("n"))
+    )
+    entries = F.array(*[
+        F.struct(F.lit(i).alias("dependent"), F.xxhash64(*[v for v in "abc" if v != value]).alias("key"), F.col(value).alias("value"))
+        for i, value in enumerate("abc")
+    ])
+    return (
+        together.select("snapshot_date", "columns", "n", F.inline(entries))
+        .join(F.broadcast(asked), ["snapshot_date", "columns", "dependent"])
+        .groupBy("snapshot_date", "rule", "key")
+        .agg(F.sum("n").alias("rows"), F.max("n").alias("usual_rows"), F.max_by("value", "n").alias("usual"))
+        .filter("rows > 1")
+    )
 
 
 def column_rules(rows: DataFrame, columns: list[str], tolerance: float = TOLERANCE) -> tuple[DataFrame, DataFrame]:
@@ -63,38 +104,39 @@ def column_rules(rows: DataFrame, columns: list[str], tolerance: float = TOLERAN
     Only determining values that occur on two rows or more count. A rule of
     two columns is left out where one of them suffices.
     """
-    threes = F.array(*[
-        F.struct(F.lit(i).alias("three"), *[F.col(c).alias(n) for c, n in zip(three, "abc", strict=True)])
-        for i, three in enumerate(combinations(columns, 3))
-    ])
-    counts = _hashed(rows, columns).groupBy("snapshot_date", *columns).agg(F.count("*").alias("_same"))
-    counts = counts.select("snapshot_date", "_same", F.inline(threes)).groupBy("snapshot_date", "three", "a", "b", "c").agg(F.sum("_same").alias("n"))
-    per_value = _unfolded(counts, columns).groupBy(*RULE, "key", "value").agg(F.sum("n").alias("n"))
-    per_key = per_value.groupBy(*RULE, "key").agg(F.sum("n").alias("rows"), F.max("n").alias("usual_rows"), F.max_by("value", "n").alias("usual")).filter("rows > 1")
-    per_key = per_key.checkpoint()
-    found = per_key.groupBy(*RULE).agg(F.sum("rows").alias("counted_rows"), F.sum(F.col("rows") - F.col("usual_rows")).alias("exceptions"))
-    found = found.filter(F.col("exceptions") <= tolerance * F.col("counted_rows")).checkpoint()
-    alone = found.filter("determinant_2 is null").select("snapshot_date", F.col("determinant_1").alias("_alone"), "dependent")
-    for end in ("determinant_1", "determinant_2"):
-        enough = F.broadcast(alone.withColumnRenamed("_alone", end))  # a few for each snapshot
-        two = found.filter("determinant_2 is not null").join(enough, ["snapshot_date", end, "dependent"], "left_anti")
-        found = found.filter("determinant_2 is null").unionByName(two)
-    return found, per_key.filter("rows > usual_rows").select(*RULE, "key", "usual")
+    rules = _rules(len(columns))
+    counts, counted = _equal_rows(rows, columns)
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    dates = [r.snapshot_date for r in counts.select("snapshot_date").distinct().collect()]
+    wanted = {d: [i for i, (_, b, _) in enumerate(rules) if b is None] for d in dates}
+    found, usual = [], []
+    for _ in ("one column", "two columns"):
+        per_key = _usual_values(counts, counted, rules, wanted).persist(StorageLevel.MEMORY_AND_DISK)
+        totals = per_key.groupBy("snapshot_date", "rule").agg(F.sum("rows").alias("counted"), F.sum(F.col("rows") - F.col("usual_rows")).alias("exceptions"))
+        held = [r for r in totals.collect() if r.exceptions <= tolerance * r.counted]  # a few hundred a snapshot at most
+        broken = rows.sparkSession.createDataFrame([(r.snapshot_date, r.rule) for r in held if r.exceptions], "snapshot_date date, rule int")
+        kept = per_key.filter("rows > usual_rows").join(F.broadcast(broken), ["snapshot_date", "rule"], "left_semi")
+        usual.append(kept.select("snapshot_date", "rule", "key", "usual").checkpoint())
+        per_key.unpersist()
+        found += held
+        enough = {(r.snapshot_date, rules[r.rule][0], rules[r.rule][2]) for r in held}
+        wanted = {d: [i for i, (a, b, c) in enumerate(rules) if b is not None and not {(d, a, c), (d, b, c)} & enough] for d in dates}
+    counts.unpersist()
+    names = {i: [None if p is None else columns[p] for p in rule] for i, rule in enumerate(rules)}
+    held = [(r.snapshot_date, *names[r.rule], r.counted, r.exceptions, r.rule) for r in found]
+    schema = "snapshot_date date, determinant_1 string, determinant_2 string, dependent string, counted_rows bigint, exceptions bigint, rule int"
+    return rows.sparkSession.createDataFrame(held, schema), usual[0].unionByName(usual[1])
 
 
 def rule_breakers(rows: DataFrame, columns: list[str], rules: DataFrame, usual: DataFrame) -> DataFrame:
     """The rows that break each of the rules, with the rule."""
-    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"u.{c}")) for c in RULE]
-    held = usual.alias("u").join(F.broadcast(rules.alias("r")), same, "left_semi")
-    hashed = {c: F.xxhash64(F.coalesce(norm(c), F.lit(""))) for c in columns}
-    entries = F.array(*[
-        F.struct(F.lit(a).alias("determinant_1"), F.lit(b).cast("string").alias("determinant_2"), F.lit(c).alias("dependent"),
-                 (F.xxhash64(hashed[a], hashed[b]) if b else hashed[a]).alias("key"), hashed[c].alias("value"))
-        for a, b, c in _rules(columns)
-    ])
-    wanted = held.select("snapshot_date", F.concat_ws(">", "determinant_1", "determinant_2", "dependent").alias("_rule"), "key", "usual")
-    named = rows.select("*", F.inline(entries)).withColumn("_rule", F.concat_ws(">", "determinant_1", "determinant_2", "dependent"))
-    return named.join(bounded_broadcast(wanted), ["snapshot_date", "_rule", "key"]).filter("value != usual").drop("_rule", "key", "value", "usual")
+    places = rows.sparkSession.createDataFrame([(i, *rule) for i, rule in enumerate(_rules(len(columns)))], "rule int, i int, j int, k int")
+    broken = rules.filter("exceptions > 0").join(F.broadcast(places), "rule")
+    broken = broken.groupBy("snapshot_date").agg(F.collect_list(F.struct(*RULE[1:], "rule", "i", "j", "k")).alias("_rules"))
+    named = rows.withColumn("_values", F.array(*_hashes(columns))).join(F.broadcast(broken), "snapshot_date").select(*rows.columns, "_values", F.inline("_rules"))
+    value = {p: F.get("_values", F.col(p)) for p in "ijk"}
+    named = named.select(*rows.columns, *RULE[1:], "rule", F.xxhash64(value["i"], value["j"]).alias("key"), value["k"].alias("value"))
+    return named.join(bounded_broadcast(usual, USUAL_ROWS), ["snapshot_date", "rule", "key"]).filter("value != usual").select(*rows.columns, *RULE[1:])
 
 
 def discover_column_rules(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:

@@ -71,3 +71,11 @@ def test_rules_equal_counting_every_pair(spark):
     assert broken.count() == sum(n for _, n in want.values())
     row = broken.filter("determinant_1 = 'title' and determinant_2 is null and dependent = 'department'").collect()
     assert [(r.title, r.department) for r in row] == [("T4", None)]
+
+
+def test_usual_values_are_kept_only_for_rules_that_hold(spark):
+    columns = ["sex", "title", "shift"]
+    rows = [(JAN, "fm"[i % 2], f"T{i % 5}", f"s{i * i % 7 % 3}") for i in range(70)]  # no column says anything about another
+    rules, usual = column_rules(spark.createDataFrame(rows, "snapshot_date date, sex string, title string, shift string"), columns)
+    assert rules.count() == 0
+    assert usual.count() == 0
