@@ -20,6 +20,8 @@ from starloom.operators.sizing import bounded_broadcast
 from starloom.sources.tables import read_if_present
 
 DONE = "batch long, token string"
+#: Size of the files that a stream takes in one batch.
+BATCH_BYTES = 2**30
 
 
 def write_partial(df: DataFrame, root: str, batch_id: int) -> None:
@@ -50,13 +52,15 @@ def run_stream(stream: DataFrame, handler, checkpoint: str, mode: str = "append"
     query.awaitTermination()
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, max_files: int = 1) -> DataFrame:
-    """A Parquet table read as a stream, ``max_files`` new files per batch.
+def file_stream(spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A Parquet table read as a stream, new files of about ``batch_bytes`` in all per batch.
+
+    A batch costs seconds however little it holds, so many small files share one.
 
     A table stored as one file is streamed from its folder with a file-name
     filter, since a stream source watches folders.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     files = spark.read.schema(schema).parquet(path).inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").rsplit("/", 1)[-1]):
         folder, name = path.rstrip("/").rsplit("/", 1)

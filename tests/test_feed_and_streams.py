@@ -16,6 +16,7 @@ from starloom.plans.load import HEADER, classified_feed
 from starloom.plans.model import STAGED_FIELDS
 from starloom.sources.feed import accepted_rows, read_delimited, rejected_lines
 from starloom.streaming import jobs as streaming
+from starloom.streaming.partials import file_stream, run_stream
 
 GOOD = "\t".join(["7", "Doe, Jane", "F", "01/02/2020", "3", "Clerk", "Admin", "First Shift", "Full-time",
                   "Single", "05/03/1990", "National", "Group A", "1 234,56", "01/01/1900", "1", "Active", ""])
@@ -98,3 +99,16 @@ def test_repeated_lines_brute_force(spark):
         seen.setdefault(text, []).append(no)
     expected = {(t, len(nos), nos[0]) for t, nos in seen.items() if len(nos) > 1}
     assert got == expected
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    spark.range(0, 40, 1, 4).write.parquet(f"{tmp_path}/numbers")
+
+    def batches(name, **size):
+        seen = []
+        stream = file_stream(spark, f"{tmp_path}/numbers", spark.range(1).schema, **size)
+        run_stream(stream, lambda batch, _: seen.append(batch.count()), f"{tmp_path}/{name}")
+        return seen
+
+    assert batches("together") == [40]
+    assert batches("apart", batch_bytes=1) == [10] * 4
