@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.convert import SENTINEL_DATE, parse_dmy_date, parse_emp_id, parse_smallint
 from starloom.functions.text import member_key
-from starloom.operators.sizing import bounded_broadcast
+from starloom.operators.sizing import bounded_broadcast, spread_by
 from starloom.sources.tables import read_table
 
 ASSIGNMENT = ["position_key", "department_key", "shift_key", "contract_type_key", "situation_id"]
@@ -20,9 +20,9 @@ ASSIGNMENT = ["position_key", "department_key", "shift_key", "contract_type_key"
 
 def _listings(staged: DataFrame, values: list) -> DataFrame:
     """``emp_id``, ``snapshot_date``, number of rows ``n`` and ``v`` (the values, meaningful when ``n`` is 1)."""
+    people = staged.select("snapshot_date", parse_emp_id("emp_id").alias("emp_id"), F.struct(*values).alias("v"))
     return (
-        staged.select("snapshot_date", parse_emp_id("emp_id").alias("emp_id"), F.struct(*values).alias("v"))
-        .filter(F.col("emp_id").isNotNull())
+        spread_by(people.filter(F.col("emp_id").isNotNull()), "emp_id", rows=staged.count())
         .groupBy("emp_id", "snapshot_date")
         .agg(F.count(F.lit(1)).alias("n"), F.first("v").alias("v"))
     )

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from starloom.operators.sizing import TASK_ROWS, spread_by
 from starloom.plans import careers
 from starloom.plans.model import STAGED_FIELDS
 
@@ -39,3 +40,10 @@ def test_people_still_employed_count_as_at_risk_until_last_seen(spark, tmp_path)
     found = careers.tenure_survival_curve(spark, stage(spark, tmp_path, rows)).orderBy("tenure_days").collect()
     assert [tuple(r)[:4] for r in found] == [("ops", 10, 3, 1), ("ops", 30, 3, 1)]
     assert [r.survival for r in found] == pytest.approx([2 / 3, 4 / 9])
+
+
+def test_more_people_are_spread_over_more_tasks(spark):
+    people = spark.range(100).withColumnRenamed("id", "emp_id")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spread_by(people, "emp_id", rows=100).rdd.getNumPartitions() == tasks
+    assert spread_by(people, "emp_id", rows=5 * tasks * TASK_ROWS).rdd.getNumPartitions() == 5 * tasks
