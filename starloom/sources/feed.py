@@ -27,7 +27,7 @@ BOM = "\ufeff"
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith(CR), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def classify_lines(lines: DataFrame, field_count: int, max_width: int, sep: str = "\t") -> DataFrame:
@@ -38,7 +38,8 @@ def classify_lines(lines: DataFrame, field_count: int, max_width: int, sep: str
     """
     text = strip_cr(F.col("line"))
     fields = F.split(F.col("text"), sep, -1)
-    too_long = F.exists(F.col("fields"), lambda f: F.length(f) > max_width)
+    # Only a line longer than the limit can have such a field.
+    too_long = (F.length("text") > max_width) & F.exists(F.col("fields"), lambda f: F.length(f) > max_width)
     reason = (
         F.when(F.col("kind0") != "line", F.lit(None))
         .when(F.col("field_count") != field_count, F.lit("field_count"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +62,18 @@ def _schema_of(spark: SparkSession, base: str, name: str) -> T.StructType:
 
 # -- file quality ----------------------------------------------------------------
 
+_KINDS = ["header", "data", "reject"]
+
+
+def _place(line_no: str, kind: str) -> Column:
+    """A line's number and kind as one number in line order, so that the first of many is found by hashing, without a sort."""
+    return F.col(line_no).cast("long") * len(_KINDS) + F.array_position(F.lit(_KINDS), F.col(kind)) - 1
+
+
+def _kind_at(place: str) -> Column:
+    return F.get(F.lit(_KINDS), (F.col(place) % len(_KINDS)).cast("int"))
+
+
 def file_quality(spark: SparkSession, partial_root: str) -> DataFrame:
     """Final per-file quality from the committed partials of every batch.
 
@@ -76,10 +88,10 @@ def file_quality(spark: SparkSession, partial_root: str) -> DataFrame:
     )
     per_text = read_partials(spark, f"{partial_root}/lines", LINE_COUNTS).groupBy("source_file", "text_hash").agg(
         F.sum("data_lines").alias("n"),
-        F.min_by("first_kind", "first_line").alias("first_kind"),
+        F.min(_place("first_line", "first_kind")).alias("first"),
     )
     dups = per_text.groupBy("source_file").agg(
-        F.sum(F.when(F.col("first_kind") == "data", F.col("n") - 1).otherwise(F.col("n"))).alias("duplicate_lines")
+        F.sum(F.when(_kind_at("first") == "data", F.col("n") - 1).otherwise(F.col("n"))).alias("duplicate_lines")
     )
     return counts.join(dups, "source_file", "left").select(
         "source_file",
@@ -100,18 +112,20 @@ def stream_file_quality(spark: SparkSession, base: str, root: str | None = None)
     root = root or shared_folder(spark, "file-quality")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = classified_feed(batch).filter(F.col("kind") != "blank").persist()
+        # The first occurrence may be a header or reject of an earlier batch, so every kind is kept, as a hash.
+        lines = classified_feed(batch).filter(F.col("kind") != "blank").select(
+            "source_file", "snapshot_date", "line_no", "kind", F.unhex(F.md5("text")).alias("text_hash")
+        ).persist()
         files = lines.groupBy("source_file").agg(
             F.min("snapshot_date").alias("snapshot_date"),
             F.count(F.when(F.col("kind") == "data", 1)).alias("data_lines"),
             F.count(F.when(F.col("kind") == "reject", 1)).alias("rejected_lines"),
         )
-        # The first occurrence may be a header or reject of an earlier batch, so every kind is kept, as a hash.
-        texts = lines.groupBy("source_file", F.unhex(F.md5("text")).alias("text_hash")).agg(
+        texts = lines.groupBy("source_file", "text_hash").agg(
             F.count(F.when(F.col("kind") == "data", 1)).alias("data_lines"),
             F.min("line_no").cast("int").alias("first_line"),
-            F.min_by("kind", "line_no").alias("first_kind"),
-        )
+            F.min(_place("line_no", "kind")).alias("_first"),
+        ).withColumn("first_kind", _kind_at("_first")).drop("_first")
         write_partial(files, f"{root}/files", batch_id)
         write_partial(texts, f"{root}/lines", batch_id)
         lines.unpersist()
