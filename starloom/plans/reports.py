@@ -265,12 +265,13 @@ def headcount_by_load(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
         for date, s in states
     ])
 
-    def ids(condition):
-        return F.count_distinct(F.when(condition, F.col("emp_id")))
-
-    counts = fact.groupBy("snapshot_date", "department_id").agg(
-        F.count_distinct("emp_id").alias("employees"),
-        ids(is_still_employed("termination_date")).alias("still_employed"),
-        ids(F.col("bad_hiring") == 1).alias("bad_hires"),
+    # Employees are made distinct once, by one shuffle of their ids, for all three counts.
+    people = fact.groupBy("snapshot_date", "department_id", "emp_id").agg(
+        F.max(is_still_employed("termination_date")).alias("still"), F.max(F.col("bad_hiring") == 1).alias("bad")
+    )
+    counts = people.groupBy("snapshot_date", "department_id").agg(
+        F.count("emp_id").alias("employees"),
+        F.count(F.when(F.col("still"), F.col("emp_id"))).alias("still_employed"),
+        F.count(F.when(F.col("bad"), F.col("emp_id"))).alias("bad_hires"),
     )
     return departments.join(counts, ["snapshot_date", "department_id"], "full_outer").fillna(0, ["employees", "still_employed", "bad_hires"])

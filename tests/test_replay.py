@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starloom.plans import replay as replays
 from starloom.plans.load import feed_input, run_load, snapshot_dates, staged_input
 from starloom.plans.model import STAGED_FIELDS
-from starloom.plans.state import empty_state, published_state
+from starloom.plans.reports import headcount_by_load
+from starloom.plans.state import FACT_TABLE, MARKS_TABLE, MEMBERS_TABLE, empty_state, published_state
 from starloom.plans.staging import faults, has_fault, typed
 from starloom.plans.warehouse_jobs import replay_snapshot_history
 from starloom.sources.store import LoadStore
@@ -112,3 +113,12 @@ def test_a_row_has_a_fault_when_any_is_listed(spark):
     got = typed(rows).select(has_fault().alias("any"), (F.size(faults()) > 0).alias("listed")).collect()
     assert [r["any"] for r in got] == [r.listed for r in got]
     assert {r["any"] for r in got} == {True, False}
+
+
+def test_headcount_by_load_makes_employees_distinct_once(spark, tmp_path, capsys):
+    state = empty_state(spark)
+    tables = {MEMBERS_TABLE: state.members, MARKS_TABLE: state.marks, FACT_TABLE: state.fact}
+    LoadStore(spark, str(tmp_path)).publish(tables, dt.date(2020, 1, 1), "staged")
+    headcount_by_load(spark, str(tmp_path)).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Expand" not in plan  # an Expand copies every row for each distinct count
